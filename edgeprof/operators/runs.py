@@ -239,3 +239,16 @@ def prepare_training_set(runs: DataFrame, check_empty: bool = True) -> DataFrame
     """Training rows: the banded rows with the eight numeric features
     mean-imputed; ``filter_details`` keeps its nulls."""
     return impute_mean(banded_training_rows(runs, check_empty=check_empty))
+
+
+def assemble_runs(samples: DataFrame, timings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Log rows from their parts: a resource sample, its timing and the
+    model's static structure.
+
+    Samples and timings meet on ``(model_name, device, session_id,
+    execution_number)`` -- the execution number restarts in every session --
+    and the structure joins by model name (a left join, so runs of models
+    missing from the catalogue keep null structure)."""
+    keys = ["model_name", "device", "session_id", "execution_number"]
+    return (samples.join(timings, keys, "inner")
+            .join(catalog, "model_name", "left"))
