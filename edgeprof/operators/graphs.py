@@ -304,7 +304,7 @@ def _assign_group(nodes: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
                                        parts["part_outputs"], parts["weights"]):
         stop = set(ins) | set(wts if wts is not None else [])
         seen: set[int] = set()
-        queue = deque(t for t in outs)
+        queue = deque(t for t in outs if t not in stop)
         visited_t: set[str] = set()
         while queue:
             t = queue.popleft()

@@ -161,7 +161,8 @@ def load_sensitivity(runs: DataFrame, width: int = 10) -> DataFrame:
 def duplicate_run_report(runs: DataFrame) -> DataFrame:
     """Runs logged more than once, with the log file and the copy count."""
     return (runs.groupBy("run_id")
-            .agg(F.first("log_file").alias("log_file"), F.count(F.lit(1)).alias("copies"))
+            .agg(F.first("log_file", ignorenulls=True).alias("log_file"),
+                 F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 
@@ -170,7 +171,8 @@ def session_summary(runs: DataFrame) -> DataFrame:
     the number of unparseable durations."""
     distinct = dedupe_runs(runs).withColumn("seconds", duration_seconds("execution_time"))
     return (distinct.groupBy("session_id")
-            .agg(F.first("model_name").alias("model_name"), F.first("device").alias("device"),
+            .agg(F.first("model_name", ignorenulls=True).alias("model_name"),
+                 F.first("device", ignorenulls=True).alias("device"),
                  F.count(F.lit(1)).alias("runs"),
                  F.min("start_timestamp").alias("first_start"),
                  F.max("start_timestamp").alias("last_start"),
