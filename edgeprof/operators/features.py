@@ -29,6 +29,11 @@ ONEHOT_PREFIX = "onehot_device"
 # learning rate 0.1, depth 6, seed 42.
 GBT_DEFAULTS = {"maxIter": 145, "stepSize": 0.1, "maxDepth": 6, "seed": 42, "maxBins": 256}
 
+# Execution settings that do not change the fitted trees: node ids are cached
+# between iterations (and checkpointed every 10) instead of re-walking every
+# tree for every row.
+GBT_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 10}
+
 
 def robust_stats(df: DataFrame, cols, exact: bool = True):
     """Median and interquartile range of each column (interpolated)."""
@@ -153,7 +158,7 @@ def latency_estimator(gbt_params: dict | None = None, label: str = "target_s",
     scaled = [f"{c}__s" for c in numeric]
     scaler = RobustScaler(inputCols=imputed[:-1], outputCols=scaled, exact=exact_quantiles)
     onehot = OneHotCodes(inputCol="device", outputCol=ONEHOT_PREFIX)
-    params = {**GBT_DEFAULTS, **(gbt_params or {})}
+    params = {**GBT_DEFAULTS, **GBT_EXECUTION, **(gbt_params or {})}
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction",
                        lossType="squared", **params)
     return Pipeline(stages=[imputer, scaler, onehot, _Assembler(), gbt])

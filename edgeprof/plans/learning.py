@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from edgeprof.operators import features as FE
 from edgeprof.operators import learning as L
 from edgeprof.operators import runs as R
-from edgeprof.operators.stats import percentile_quantiles
 from edgeprof.session import checkpoint_dir, run_folder
 from edgeprof.sources.tables import read_table
 
@@ -25,6 +24,14 @@ def training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.prepare_training_set(read_table(spark, sf_dir, "run_logs"))
 
 
+def _materialized(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Writes the training rows once, reads them back spread over every core
+    and keeps them cached: each boosting iteration scans them again."""
+    rows.write.mode("errorifexists").parquet(path)
+    back = spark.read.parquet(path).repartition(spark.sparkContext.defaultParallelism)
+    return back.persist()
+
+
 @dataclass
 class Fitted:
     model: PipelineModel
@@ -43,8 +50,7 @@ def trained_predictor(spark: SparkSession, sf_dir: str, gbt_params: dict | None
         checkpoint_dir(spark)
         out = run_folder(spark, "latency_model")
         rows = training_rows(spark, sf_dir)
-        rows.write.mode("errorifexists").parquet(out + "/training_rows")
-        rows = spark.read.parquet(out + "/training_rows")
+        rows = _materialized(spark, rows, out + "/training_rows")
         model = FE.latency_estimator(gbt_params).fit(rows)
         model.write().save(out + "/model")
         _FITTED[key] = Fitted(model=model, path=out + "/model", rows=rows)
@@ -72,8 +78,7 @@ def cross_validation(spark: SparkSession, sf_dir: str, gbt_params: dict | None =
         checkpoint_dir(spark)
         out = run_folder(spark, "cross_validation")
         rows = training_rows(spark, sf_dir)
-        rows.write.mode("errorifexists").parquet(out + "/training_rows")
-        rows = spark.read.parquet(out + "/training_rows")
+        rows = _materialized(spark, rows, out + "/training_rows")
         cv = L.cross_validate(rows, k=k, gbt_params=gbt_params, parallelism=parallelism)
         cv.predictions.write.mode("errorifexists").parquet(out + "/predictions")
         preds = spark.read.parquet(out + "/predictions")
@@ -162,8 +167,3 @@ def feature_importance_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split counts per encoded feature of the predictor's trees."""
     fitted = trained_predictor(spark, sf_dir)
     return L.feature_importance(fitted.path, fitted.model, spark)
-
-
-def robust_quartiles(rows: DataFrame) -> DataFrame:
-    """Interpolated quartiles of the eight numeric features (one row)."""
-    return percentile_quantiles(rows, list(R.NUMERIC_FEATURES), (0.25, 0.5, 0.75))
