@@ -71,12 +71,14 @@ def center_crop_bytes(pixels: pd.Series, height: pd.Series, width: pd.Series,
 
 @pandas_udf(T.ArrayType(T.FloatType()))
 def normalize_chw(pixels: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
-    """BGR bytes to RGB, ``(x/255 - mean) / sd`` per channel, CHW order."""
-    mean = np.array(RGB_MEAN, dtype=np.float32).reshape(3, 1, 1)
-    std = np.array(RGB_STD, dtype=np.float32).reshape(3, 1, 1)
+    """BGR bytes to RGB, ``(x/255 - mean) / sd`` per channel, CHW order.
+
+    Computed in double precision and stored as float."""
+    mean = np.array(RGB_MEAN, dtype=np.float64).reshape(3, 1, 1)
+    std = np.array(RGB_STD, dtype=np.float64).reshape(3, 1, 1)
     out = []
     for buf, h, w in zip(pixels, height, width):
-        rgb = _as_hwc(buf, int(h), int(w))[:, :, ::-1].astype(np.float32) / np.float32(255.0)
+        rgb = _as_hwc(buf, int(h), int(w))[:, :, ::-1].astype(np.float64) / 255.0
         chw = np.transpose(rgb, (2, 0, 1))
         out.append(((chw - mean) / std).astype(np.float32).reshape(-1))
     return pd.Series(out)

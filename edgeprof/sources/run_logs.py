@@ -37,6 +37,11 @@ RUN_LOG_TYPES = {
 # whitespace trimming is off on both sides.
 _KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quoted empty cell is empty text, an unquoted one is null. The reader
+# would turn both into null, so quoted empties are read as this marker first
+# and turned back into empty text.
+_EMPTY_MARK = "\u0000empty\u0000"
+
 _KEY_COPIES = {"model_name": "log_model", "device": "log_device"}
 
 
@@ -59,15 +64,25 @@ def _schema_for(columns) -> T.StructType:
     return T.StructType([T.StructField(c, RUN_LOG_TYPES.get(c, T.StringType())) for c in columns])
 
 
+def _csv(spark: SparkSession, columns):
+    return (spark.read.schema(_schema_for(columns)).option("header", True).options(**_KEEP_BLANKS)
+            .option("emptyValue", _EMPTY_MARK).option("timestampNTZFormat", TIMESTAMP_FORMAT))
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c))
+                           for c in text})
+
+
 def read_written_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Reads back a folder written by ``write_run_logs`` (one header layout)."""
     first = (spark.read.text(folder + "/*/*/*.csv").limit(1).collect())
     if not first:
         raise FileNotFoundError(f"no run logs under {folder}")
     header = first[0][0].split(",")
-    return (spark.read.schema(_schema_for(header)).option("header", True).options(**_KEEP_BLANKS)
-            .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("basePath", folder)
-            .option("recursiveFileLookup", True).csv(folder).select(*header))
+    return _restore_empty(_csv(spark, header).option("recursiveFileLookup", True)
+                          .csv(folder).select(*header))
 
 
 def _csv_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -106,7 +121,5 @@ def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
     groups = defaultdict(list)
     for path, cols in headers.items():
         groups[tuple(cols)].append(path)
-    frames = [spark.read.schema(_schema_for(cols)).option("header", True).options(**_KEEP_BLANKS)
-              .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(paths)
-              for cols, paths in sorted(groups.items())]
+    frames = [_restore_empty(_csv(spark, cols).csv(paths)) for cols, paths in sorted(groups.items())]
     return union_logs(*frames)

@@ -74,3 +74,22 @@ def test_resize_geometry(spark):
     df = spark.createDataFrame([(480, 640), (640, 480), (100, 100)], "height int, width int")
     h, w = resize_geometry()
     assert [tuple(r) for r in df.select(h, w).collect()] == [(256, 341), (341, 256), (256, 256)]
+
+
+def test_pixel_tensors(spark):
+    import numpy as np
+    from edgeprof.functions.pixels import center_crop_bytes, chw_rgb, normalize_chw
+    h, w = 5, 4
+    img = np.arange(h * w * 3, dtype=np.uint8).reshape(h, w, 3)
+    df = spark.createDataFrame([(bytearray(img.tobytes()), h, w, 3, 2)],
+                               "pixels binary, height int, width int, oh int, ow int")
+    crop, chw, norm = df.select(center_crop_bytes("pixels", "height", "width", "oh", "ow"),
+                                chw_rgb("pixels", "height", "width"),
+                                normalize_chw("pixels", "height", "width")).first()
+    assert crop == img[1:4, 1:3, :].reshape(-1).tolist()
+    rgb = np.transpose(img[:, :, ::-1], (2, 0, 1)).astype(np.float32)
+    assert chw == rgb.reshape(-1).tolist()
+    mean = np.array([0.485, 0.456, 0.406]).reshape(3, 1, 1)
+    sd = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
+    want = ((rgb / 255.0 - mean) / sd).astype(np.float32).reshape(-1)
+    assert np.allclose(norm, want, rtol=1e-6)
