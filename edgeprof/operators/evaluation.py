@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeprof.functions.durations import duration_seconds
 from edgeprof.functions.numbers import finite_double
+from edgeprof.operators.stats import group_positions
 
 # Largest device manifest that is broadcast; a bigger one is joined normally.
 MANIFEST_BROADCAST_ROWS = 100_000
@@ -61,9 +62,10 @@ def tag_devices(eval_logs: DataFrame, manifest: DataFrame) -> tuple[DataFrame, D
 
 def index_runs(valid: DataFrame, key: str = "device_file") -> DataFrame:
     """``run_idx``: position of each valid run within its (device, model) log,
-    by ``line_no``. The window is partitioned by device and model."""
-    w = Window.partitionBy(key, "model_name").orderBy("line_no", "eval_id")
-    return valid.withColumn("run_idx", F.row_number().over(w).cast("long"))
+    by ``line_no``. One model may hold a large share of all runs, so the
+    numbering is a distributed range sort with per-partition offsets rather
+    than a window that would put a whole (device, model) log in one task."""
+    return group_positions(valid, [key, "model_name"], ["line_no", "eval_id"], out="run_idx")
 
 
 def align_runs(indexed: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -124,3 +124,35 @@ def preview(df: DataFrame, n: int, *order_by) -> DataFrame:
     """The first ``n`` rows by the given order: a top-k, planned as
     ``TakeOrderedAndProject`` (each task keeps only its own best ``n``)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def group_positions(df: DataFrame, keys, order, out: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """1-based position of each row within its ``keys`` group, by ``order``.
+
+    The same numbers as ``row_number()`` over a window partitioned by
+    ``keys``, without putting a whole group in one task: rows are
+    range-partitioned and sorted by ``keys + order`` (so a hot group spans
+    several partitions), each row takes its rank inside its partition from
+    the increasing row id, and a small table of per-(group, partition)
+    counts supplies the offset of the earlier partitions of the same group.
+    ``order`` must make the order total (end it with a unique column). The
+    sorted frame is materialized with a reliable checkpoint.
+    """
+    from edgeprof.session import checkpoint_dir
+
+    keys, order = list(keys), list(order)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    checkpoint_dir(df.sparkSession)
+    # Range boundaries come from sampling, so the sorted frame is
+    # checkpointed: every later use sees the same partitions and row ids.
+    ranked = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_rid", F.monotonically_increasing_id())).checkpoint()
+    pieces = ranked.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"),
+                                               F.min("_rid").alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = ranked.join(offsets.select(*keys, "_pid", "_off", "_first"), [*keys, "_pid"])
+    pos = (F.col("_rid") - F.col("_first") + 1 + F.col("_off")).cast("long")
+    return joined.withColumn(out, pos).drop("_pid", "_rid", "_off", "_first")

@@ -36,3 +36,16 @@ def test_accuracy_of_recorded_backtests(spark):
     assert abs(r.expected_pct - 100 / 3) < 1e-12
     empty = E.placement_accuracy(d.limit(0), 5).first()
     assert empty.runs == 0 and empty.predictor_pct is None and empty.expected_pct == 20.0
+
+
+def test_group_positions_match_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from edgeprof.operators.stats import group_positions
+    # One hot group holding most rows, and a few small ones.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 13).cast("string"))).alias("g"),
+        (F.col("id") * 7919 % 20011).alias("o"), F.col("id").alias("u"))
+    got = group_positions(df, ["g"], ["o", "u"], partitions=16).select("u", "position")
+    want = df.select("u", F.row_number().over(Window.partitionBy("g").orderBy("o", "u")).alias("position"))
+    assert got.exceptAll(want).count() == 0 and got.count() == 20000
