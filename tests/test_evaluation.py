@@ -49,3 +49,28 @@ def test_group_positions_match_row_number(spark):
     got = group_positions(df, ["g"], ["o", "u"], partitions=16).select("u", "position")
     want = df.select("u", F.row_number().over(Window.partitionBy("g").orderBy("o", "u")).alias("position"))
     assert got.exceptAll(want).count() == 0 and got.count() == 20000
+
+
+def test_decisions_from_aligned_runs(spark):
+    # Two models, three devices; device 1 is fastest for "a", device 0 for "b";
+    # the predictor agrees on "a" and ties on "b" (ties go to the lower ordinal).
+    rows = []
+    for run in (1, 2):
+        rows += [("a", run, 0, 3.0, 0.9), ("a", run, 1, 1.0, 0.1), ("a", run, 2, 2.0, 0.5),
+                 ("b", run, 0, 1.0, 0.7), ("b", run, 1, 2.0, 0.2), ("b", run, 2, 3.0, 0.2)]
+    aligned = spark.createDataFrame(rows, "model_name string, run_idx long, device_ord int, "
+                                          "seconds double, prediction double")
+    manifest = spark.createDataFrame([(0, "pi-a"), (1, "pi-b"), (2, "nano")],
+                                     "device_ord int, device_label string")
+    winners = E.run_winners(aligned)
+    numbers = E.number_runs(aligned.select("model_name", "run_idx"))
+    d = {(r.model, r.run_number): r for r in E.decisions(winners, numbers, manifest, 3).collect()}
+    assert sorted(d) == [("a", 1), ("a", 2), ("b", 3), ("b", 4)]
+    assert d[("a", 1)].actual_fastest_device == "pi-b" and d[("a", 1)].prediction_was_correct
+    assert d[("b", 3)].actual_fastest_device == "pi-a"
+    assert d[("b", 3)].predicted_fastest_device == "pi-b" and not d[("b", 3)].prediction_was_correct
+    for r in d.values():
+        assert r.random_selection_device in ("pi-a", "pi-b", "nano")
+        assert r.random_was_fastest == (r.random_selection_device == r.actual_fastest_device)
+    acc = E.placement_accuracy(E.decisions(winners, numbers, manifest, 3), 3).first()
+    assert acc.runs == 4 and acc.predictor_hits == 2
