@@ -237,10 +237,23 @@ def impute_mode(df: DataFrame, col: str) -> DataFrame:
                            else F.col(c) for c in df.columns])
 
 
-def prepare_training_set(runs: DataFrame, check_empty: bool = True) -> DataFrame:
+def prepare_training_set(runs: DataFrame, check_empty: bool = True,
+                         materialize: bool = True) -> DataFrame:
     """Training rows: the banded rows with the eight numeric features
-    mean-imputed; ``filter_details`` keeps its nulls."""
-    return impute_mean(banded_training_rows(runs, check_empty=check_empty))
+    mean-imputed; ``filter_details`` keeps its nulls.
+
+    The means need every kept row before any row can be filled, so with
+    ``materialize`` the banded rows (already deduplicated, filtered and cut
+    to twelve columns) are checkpointed once and both passes read them,
+    instead of scanning and deduplicating the run table twice."""
+    banded = banded_training_rows(runs, check_empty=False)
+    if materialize:
+        from edgeprof.session import checkpoint_dir
+        checkpoint_dir(runs.sparkSession)
+        banded = banded.checkpoint()
+    if check_empty and not banded.select("run_id").limit(1).collect():
+        raise ValueError("no run has a parseable execution time")
+    return impute_mean(banded)
 
 
 def assemble_runs(samples: DataFrame, timings: DataFrame, catalog: DataFrame) -> DataFrame:
