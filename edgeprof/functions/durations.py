@@ -53,3 +53,13 @@ def elapsed_text(start: str, end: str) -> Column:
     body = F.format_string("%02d:%02d:%02d.%06d", hours, minutes, secs, frac)
     return F.when(micros.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.when(micros < 0, F.lit("-")).otherwise(F.lit("")), body))
+
+
+def utc_day(ts) -> Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)) * F.lit(3600))

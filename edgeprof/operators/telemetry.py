@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeprof.functions.durations import utc_day, utc_hour
 from edgeprof.functions.numbers import finite_double, quantize_cpu, quantize_disk
 
 CPU_METRIC = "node_cpu_seconds_total"
@@ -124,10 +125,10 @@ def device_snapshot(inventory: DataFrame, cpu: DataFrame, disk: DataFrame) -> Da
 def fleet_daily_utilization(inventory: DataFrame, cpu: DataFrame, disk: DataFrame) -> DataFrame:
     """Daily average and peak CPU and average disk per node (UTC days)."""
     nodes = inventory.select("node", "instance")
-    c = (cpu.join(nodes, "instance").groupBy("node", F.to_date("window_start").alias("day"))
+    c = (cpu.join(nodes, "instance").groupBy("node", utc_day("window_start").alias("day"))
          .agg(F.avg("cpu_pct").alias("avg_cpu"), F.max("cpu_pct").alias("max_cpu"),
               F.count(F.lit(1)).alias("windows")))
-    d = (disk.join(nodes, "instance").groupBy("node", F.to_date("window_start").alias("day"))
+    d = (disk.join(nodes, "instance").groupBy("node", utc_day("window_start").alias("day"))
          .agg(F.avg("disk_pct").alias("avg_disk")))
     return (c.join(d, ["node", "day"], "full")
             .select("node", "day", "avg_cpu", "max_cpu", "avg_disk",
@@ -160,6 +161,6 @@ def gpu_usage(gpu_samples: DataFrame) -> DataFrame:
 
 def gpu_by_node_hour(usage: DataFrame) -> DataFrame:
     return (usage.filter(F.col("temperature").isNotNull())
-            .groupBy("node", F.date_trunc("hour", "ts").alias("hour"))
+            .groupBy("node", utc_hour("ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("avg_temp"),
                  F.max("temperature").alias("max_temp"), F.avg("utilization").alias("avg_util")))

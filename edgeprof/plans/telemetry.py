@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeprof.functions.devices import classify_device_model
+from edgeprof.functions.durations import utc_day
 from edgeprof.operators import placement as PL
 from edgeprof.operators import telemetry as TM
 from edgeprof.plans.learning import trained_predictor
@@ -212,7 +213,7 @@ def parse_placement_requests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def request_volume_by_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Placement requests per model and UTC day."""
     r = _requests(spark, sf_dir)
-    return r.groupBy("model", F.to_date("received_at").alias("day")).agg(
+    return r.groupBy("model", utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"))
 
 
