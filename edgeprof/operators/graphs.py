@@ -202,13 +202,61 @@ def _depth_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["model_id", "node_idx", "depth"])
 
 
-def node_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """Fewest directed hops from the root input vertex to each reachable node."""
-    root_id = roots.select("model_id", F.concat(F.lit(INPUT + ":"), F.col("root_tensor")).alias("root"))
-    keyed = edges.join(root_id, "model_id", "left")
+# Models with more edges than this are searched with frontier joins instead
+# of inside one task.
+GROUPED_SEARCH_MAX_EDGES = 2_000_000
+
+
+def _root_ids(roots: DataFrame) -> DataFrame:
+    return roots.select("model_id", F.concat(F.lit(INPUT + ":"), F.col("root_tensor")).alias("root"))
+
+
+def node_depths_grouped(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Breadth-first depths, one model per ``applyInPandas`` group."""
+    keyed = edges.join(_root_ids(roots), "model_id", "left")
     return keyed.groupBy("model_id").applyInPandas(_depth_group, DEPTH_SCHEMA)
 
 
+def node_depths_by_joins(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Breadth-first depths by frontier joins, for graphs too big for a task.
+
+    Each round joins the frontier to the edges, drops vertices already
+    reached (``left_anti``) and checkpoints the reached set, so no round
+    holds more than its frontier and lineage stays one round deep."""
+    reached = _root_ids(roots).select("model_id", F.col("root").alias("v"),
+                                      F.lit(0).alias("depth")).checkpoint()
+    frontier = reached
+    e = edges.select("model_id", F.col("src").alias("v"), "dst")
+    depth = 0
+    while max_rounds is None or depth < max_rounds:
+        depth += 1
+        nxt = (frontier.join(e, ["model_id", "v"]).select("model_id", F.col("dst").alias("v"))
+               .distinct().join(reached, ["model_id", "v"], "left_anti")
+               .withColumn("depth", F.lit(depth))).checkpoint()
+        if nxt.isEmpty():
+            break
+        reached = reached.unionByName(nxt).checkpoint()
+        frontier = nxt
+    return (reached.filter(F.col("v").rlike("^[0-9]+$"))
+            .select("model_id", F.col("v").cast("int").alias("node_idx"), "depth"))
+
+
+def node_depths(edges: DataFrame, roots: DataFrame,
+                max_grouped_edges: int = GROUPED_SEARCH_MAX_EDGES) -> DataFrame:
+    """Fewest directed hops from the root input vertex to each reachable node.
+
+    Models up to ``max_grouped_edges`` edges are searched inside one task
+    each; larger ones by frontier joins (only when any exists)."""
+    sizes = edges.groupBy("model_id").agg(F.count(F.lit(1)).alias("_e"))
+    big = sizes.filter(F.col("_e") > max_grouped_edges).select("model_id")
+    if big.isEmpty():
+        return node_depths_grouped(edges, roots)
+    small_edges = edges.join(big, "model_id", "left_anti")
+    big_edges = edges.join(big, "model_id", "left_semi")
+    return (node_depths_grouped(small_edges, roots.join(big, "model_id", "left_anti"))
+            .unionByName(node_depths_by_joins(big_edges, roots.join(big, "model_id", "left_semi"))))
+
+
 def reachable_bridges(op_bridges: DataFrame, depths: DataFrame) -> DataFrame:
     """Operator bridges whose source has a depth, with that depth."""
     b = op_bridges.select("model_id", F.col("src").cast("int").alias("src"),

@@ -145,3 +145,12 @@ def test_split_is_partition_independent(spark, sf_small):
                 graph_io=g.graph_io.repartition(5), models=g.models)
     b = sorted(tuple(r) for r in split_corpus(g2).status.collect())
     assert a == b
+
+
+def test_depth_paths_agree(spark, sf_small):
+    g = Graphs.load(spark, sf_small)
+    edges = G.vertex_edges(G.fill_node_names(g.nodes), g.weights, g.graph_io).checkpoint()
+    roots = G.graph_roots(g.graph_io, g.weights)
+    grouped = sorted(tuple(r) for r in G.node_depths(edges, roots).collect())
+    joined = sorted(tuple(r) for r in G.node_depths(edges, roots, max_grouped_edges=0).collect())
+    assert grouped == joined and grouped
