@@ -5,12 +5,13 @@ for graph inputs, weights declared as inputs and graph outputs (id:
 ``<Kind>:<tensor>``). Edges link a tensor's producer to its consumers.
 
 Edges, boundary vertices, membership tests and the greedy cut scan are
-joins, aggregates and higher-order functions. The two searches that need a
-whole connected graph -- bridge finding (Tarjan's low-link) and
-breadth-first depth -- run per model in ``applyInPandas``: a model graph is
-the natural unit of parallelism, holds thousands of vertices at most, and
-long thin networks would need hundreds of join rounds otherwise. The same
-holds for backward reachability of a part's nodes.
+joins, aggregates and higher-order functions. The searches over a whole
+graph -- bridge finding, breadth-first depth and backward reachability of a
+part's nodes -- have two paths. A model graph of ordinary size is searched
+inside one ``applyInPandas`` task (Tarjan's low-link, a queue): a model is
+the natural unit of parallelism, and long thin networks would need hundreds
+of join rounds otherwise. Models above a size bound are searched by
+frontier joins instead, so no graph has to fit in one task.
 """
 
 from __future__ import annotations
@@ -153,11 +154,155 @@ def _bridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.loc[keep, ["model_id", "src", "dst"]]
 
 
-def find_bridges(edges: DataFrame) -> DataFrame:
-    """Directed edges whose undirected pair is a bridge, per model."""
+def find_bridges_grouped(edges: DataFrame) -> DataFrame:
+    """Bridges by a low-link search, one model per ``applyInPandas`` group."""
     return edges.groupBy("model_id").applyInPandas(_bridge_group, BRIDGE_SCHEMA)
 
 
+class RoundTable:
+    """Rows produced round by round by an iterative search.
+
+    Each round is appended to one Parquet table under the checkpoint folder,
+    partitioned by ``round``; the rows of a round are read back from their
+    partition, and all rounds together are one scan, however many rounds the
+    search takes. Nothing is rewritten, so a round costs only its own rows."""
+
+    def __init__(self, spark, name: str):
+        from edgeprof.session import run_folder
+
+        self.spark = spark
+        self.path = run_folder(spark, name)
+        self.rounds = 0
+
+    def add(self, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as the next round and returns it read back."""
+        self.rounds += 1
+        df.withColumn("round", F.lit(self.rounds)).write.mode("append") \
+            .partitionBy("round").parquet(self.path)
+        return self.read().filter(F.col("round") == self.rounds).drop("round")
+
+    def read(self) -> DataFrame:
+        """All rounds so far (at least one round must have been added)."""
+        return self.spark.read.parquet(self.path).drop("round")
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """``(model_id, a, b)`` with ``a < b``: each undirected edge once, no loops."""
+    return (edges.filter(F.col("src") != F.col("dst"))
+            .select("model_id", F.least("src", "dst").alias("a"),
+                    F.greatest("src", "dst").alias("b"))
+            .distinct())
+
+
+def spanning_forest(undirected: DataFrame) -> DataFrame:
+    """``(model_id, v, parent, level)``: a breadth-first spanning forest.
+
+    One pass per connected component, all models at once: each pass roots a
+    tree at the least unreached vertex of every model and grows it by
+    frontier joins. A vertex's parent is the least frontier vertex next to
+    it. In an undirected breadth-first search a vertex next to level L lies
+    on level L - 1, L or L + 1, so each round only needs to exclude the
+    previous and current frontiers, and costs the size of its frontier."""
+    spark = undirected.sparkSession
+    adj = (undirected.select("model_id", F.col("a").alias("p"), F.col("b").alias("v"))
+           .unionByName(undirected.select("model_id", F.col("b").alias("p"), F.col("a").alias("v")))
+           .checkpoint())
+    verts = adj.select("model_id", "v").distinct().checkpoint()
+    table = RoundTable(spark, "spanning-forest")
+    while True:
+        left = verts if table.rounds == 0 else verts.join(
+            table.read().select("model_id", "v"), ["model_id", "v"], "left_anti")
+        frontier = table.add(left.groupBy("model_id").agg(F.min("v").alias("v")).select(
+            "model_id", "v", F.lit(None).cast("string").alias("parent"), F.lit(0).alias("level")))
+        if frontier.isEmpty():
+            break
+        previous = None
+        level = 0
+        while True:
+            level += 1
+            cand = frontier.select("model_id", F.col("v").alias("p")).join(adj, ["model_id", "p"])
+            for done in (frontier, previous):
+                if done is not None:
+                    cand = cand.join(done.select("model_id", "v"), ["model_id", "v"], "left_anti")
+            nxt = table.add(cand.groupBy("model_id", "v").agg(F.min("p").alias("parent"))
+                            .withColumn("level", F.lit(level)))
+            if nxt.isEmpty():
+                break
+            previous, frontier = frontier, nxt
+    return table.read()
+
+
+def find_bridges_by_joins(edges: DataFrame) -> DataFrame:
+    """Bridges by joins, for model graphs too big for one task.
+
+    Non-tree edges of a spanning forest are never bridges, and each closes a
+    cycle with the tree path between its ends. Both ends of every non-tree
+    edge walk up the forest (the deeper one first) until they meet at their
+    lowest common ancestor, marking every tree edge they pass; a tree edge
+    is a bridge exactly when no walk passes it. Rounds equal the longest
+    such half-cycle; each costs the walks still running."""
+    spark = edges.sparkSession
+    und = _undirected(edges).checkpoint()
+    forest = spanning_forest(und).checkpoint()
+    tree = forest.filter(F.col("parent").isNotNull())
+    tree_pairs = tree.select("model_id", F.least("v", "parent").alias("a"),
+                             F.greatest("v", "parent").alias("b"))
+    nontree = und.join(tree_pairs, ["model_id", "a", "b"], "left_anti")
+    lv = forest.select("model_id", "v", "level")
+    up = tree.select("model_id", "v", "parent")
+    state = (nontree
+             .join(lv.select("model_id", F.col("v").alias("a"), F.col("level").alias("la")),
+                   ["model_id", "a"])
+             .join(lv.select("model_id", F.col("v").alias("b"), F.col("level").alias("lb")),
+                   ["model_id", "b"])
+             .select("model_id", F.col("a").alias("x"), F.col("la").alias("lx"),
+                     F.col("b").alias("y"), F.col("lb").alias("ly"))).checkpoint()
+    passed = RoundTable(spark, "cycle-edges")
+    while not state.isEmpty():
+        step = (state
+                .join(up.select("model_id", F.col("v").alias("x"), F.col("parent").alias("px")),
+                      ["model_id", "x"], "left")
+                .join(up.select("model_id", F.col("v").alias("y"), F.col("parent").alias("py")),
+                      ["model_id", "y"], "left")
+                .withColumn("ux", F.col("lx") >= F.col("ly"))
+                .withColumn("uy", F.col("ly") >= F.col("lx"))).checkpoint()
+        passed.add(step.filter("ux").select("model_id", F.col("x").alias("v"))
+                   .unionByName(step.filter("uy").select("model_id", F.col("y").alias("v")))
+                   .distinct())
+        state = (step.select(
+            "model_id",
+            F.when(F.col("ux"), F.col("px")).otherwise(F.col("x")).alias("x"),
+            F.when(F.col("ux"), F.col("lx") - 1).otherwise(F.col("lx")).alias("lx"),
+            F.when(F.col("uy"), F.col("py")).otherwise(F.col("y")).alias("y"),
+            F.when(F.col("uy"), F.col("ly") - 1).otherwise(F.col("ly")).alias("ly"))
+            .filter(F.col("x") != F.col("y"))).checkpoint()
+    bridges = tree if passed.rounds == 0 else tree.join(
+        passed.read().distinct(), ["model_id", "v"], "left_anti")
+    pairs = bridges.select("model_id", F.least("v", "parent").alias("a"),
+                           F.greatest("v", "parent").alias("b"))
+    directed = edges.filter(F.col("src") != F.col("dst")).select(
+        "model_id", "src", "dst", F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    return directed.join(pairs, ["model_id", "a", "b"]).select("model_id", "src", "dst").distinct()
+
+
+def _by_size(sizes: DataFrame, limit: int) -> DataFrame:
+    """Models whose size column ``_n`` is above ``limit``."""
+    return sizes.filter(F.col("_n") > limit).select("model_id")
+
+
+def find_bridges(edges: DataFrame, max_grouped_edges: int | None = None) -> DataFrame:
+    """Directed edges whose undirected pair is a bridge, per model.
+
+    Models up to ``max_grouped_edges`` edges are searched inside one task
+    each; larger ones by joins (only when any exists)."""
+    limit = GROUPED_SEARCH_MAX_EDGES if max_grouped_edges is None else max_grouped_edges
+    big = _by_size(edges.groupBy("model_id").agg(F.count(F.lit(1)).alias("_n")), limit)
+    if big.isEmpty():
+        return find_bridges_grouped(edges)
+    return (find_bridges_grouped(edges.join(big, "model_id", "left_anti"))
+            .unionByName(find_bridges_by_joins(edges.join(big, "model_id", "left_semi"))))
+
+
 def _is_node_id(c: str) -> F.Column:
     return F.col(c).rlike("^[0-9]+$")
 
@@ -367,9 +512,8 @@ def _assign_group(nodes: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["model_id", "part_no", "node_idx"])
 
 
-def assign_parts(parts: DataFrame, nodes: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(model_id, part_no, node_idx)``: nodes reached backwards from a
-    part's outputs, stopping at the part's inputs and at weights."""
+def assign_parts_grouped(parts: DataFrame, nodes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Backward searches of all parts of a model inside one task."""
     wset = (distinct_weights(weights).groupBy("model_id")
             .agg(F.collect_set("name").alias("weights")))
     p = parts.join(wset, "model_id", "left").select(
@@ -380,6 +524,67 @@ def assign_parts(parts: DataFrame, nodes: DataFrame, weights: DataFrame) -> Data
             .applyInPandas(_assign_group, PART_NODE_SCHEMA))
 
 
+def assign_parts_by_joins(parts: DataFrame, nodes: DataFrame, weights: DataFrame) -> DataFrame:
+    """Backward searches by frontier joins, for model graphs too big for a task.
+
+    Each round joins the frontier tensors of every part to their producers,
+    keeps the nodes the part has not reached yet, and steps to those nodes'
+    inputs that are neither part inputs nor weights. Reached nodes are
+    appended to a round table, so no round rewrites earlier ones."""
+    spark = parts.sparkSession
+    n = distinct_nodes(nodes)
+    producers = (n.select("model_id", "node_idx", F.explode("outputs").alias("tensor"))
+                 .filter(F.col("tensor") != "")).checkpoint()
+    node_inputs = (n.select("model_id", "node_idx", F.explode("inputs").alias("tensor"))
+                   .filter(F.col("tensor") != "")).checkpoint()
+    part_inputs = parts.select("model_id", "part_no", F.explode("inputs").alias("tensor"))
+    wnames = distinct_weights(weights).select("model_id", F.col("name").alias("tensor"))
+
+    def open_tensors(df: DataFrame) -> DataFrame:
+        return (df.join(part_inputs, ["model_id", "part_no", "tensor"], "left_anti")
+                .join(wnames, ["model_id", "tensor"], "left_anti").distinct())
+
+    frontier = open_tensors(parts.select("model_id", "part_no", F.explode("outputs").alias("tensor")))
+    reached = RoundTable(spark, "part-nodes")
+    while True:
+        new = (frontier.join(producers, ["model_id", "tensor"])
+               .select("model_id", "part_no", "node_idx").distinct())
+        if reached.rounds:
+            new = new.join(reached.read(), ["model_id", "part_no", "node_idx"], "left_anti")
+        new = reached.add(new)
+        if new.isEmpty():
+            break
+        frontier = open_tensors(new.join(node_inputs, ["model_id", "node_idx"])
+                                .select("model_id", "part_no", "tensor"))
+    return reached.read().select("model_id", F.col("part_no").cast("int"),
+                                 F.col("node_idx").cast("int"))
+
+
+# Models with more nodes than this have their parts searched by joins.
+GROUPED_SEARCH_MAX_NODES = 1_000_000
+
+
+def assign_parts(parts: DataFrame, nodes: DataFrame, weights: DataFrame,
+                 max_grouped_nodes: int | None = None) -> DataFrame:
+    """``(model_id, part_no, node_idx)``: nodes reached backwards from a
+    part's outputs, stopping at the part's inputs and at weights.
+
+    Models up to ``max_grouped_nodes`` nodes are searched inside one task
+    each; larger ones by frontier joins (only when any exists)."""
+    limit = GROUPED_SEARCH_MAX_NODES if max_grouped_nodes is None else max_grouped_nodes
+    big = _by_size(distinct_nodes(nodes).groupBy("model_id").agg(F.count(F.lit(1)).alias("_n")),
+                   limit)
+    if big.isEmpty():
+        return assign_parts_grouped(parts, nodes, weights)
+
+    def pick(df: DataFrame, how: str) -> DataFrame:
+        return df.join(big, "model_id", how)
+
+    return (assign_parts_grouped(pick(parts, "left_anti"), pick(nodes, "left_anti"), weights)
+            .unionByName(assign_parts_by_joins(pick(parts, "left_semi"), pick(nodes, "left_semi"),
+                                               pick(weights, "left_semi"))))
+
+
 def validate_graphs(nodes: DataFrame, weights: DataFrame, graph_io: DataFrame) -> DataFrame:
     """Structural defects, one row each: ``(model_id, kind, tensor, node_idx)``.
 

@@ -154,3 +154,52 @@ def test_depth_paths_agree(spark, sf_small):
     grouped = sorted(tuple(r) for r in G.node_depths(edges, roots).collect())
     joined = sorted(tuple(r) for r in G.node_depths(edges, roots, max_grouped_edges=0).collect())
     assert grouped == joined and grouped
+
+
+def test_bridges_by_joins_match_brute_force(spark):
+    # Odd shapes in one model each: a chain closed into a long cycle with a
+    # tail, two components, an edge given in both directions plus a repeated
+    # edge and a self loop, and a cycle of two triangles sharing a vertex.
+    ring = [(str(i), str(i + 1)) for i in range(12)] + [("12", "0"), ("12", "13"), ("13", "14")]
+    split = [("a", "b"), ("b", "c"), ("c", "a"), ("x", "y"), ("y", "z")]
+    doubled = [("p", "q"), ("q", "p"), ("q", "r"), ("q", "r"), ("r", "r"), ("r", "s")]
+    bowtie = [("1", "2"), ("2", "3"), ("3", "1"), ("3", "4"), ("4", "5"), ("5", "3"), ("5", "6")]
+    models = {1: ring, 2: split, 3: doubled, 4: bowtie}
+    rows = [(m, s, d) for m, es in models.items() for s, d in es]
+    edges = spark.createDataFrame(rows, "model_id long, src string, dst string")
+    found = defaultdict(set)
+    directed = defaultdict(set)
+    for r in G.find_bridges(edges, max_grouped_edges=0).collect():
+        found[r.model_id].add(tuple(sorted((r.src, r.dst))))
+        directed[r.model_id].add((r.src, r.dst))
+    for m, es in models.items():
+        assert found[m] == brute_force_bridges(es), m
+    assert directed[3] == {("p", "q"), ("q", "p"), ("q", "r"), ("r", "s")}
+    assert directed[2] == {("x", "y"), ("y", "z")}
+
+
+def test_bridge_paths_agree(spark, sf_small):
+    g = Graphs.load(spark, sf_small)
+    edges = G.vertex_edges(G.fill_node_names(g.nodes), g.weights, g.graph_io).checkpoint()
+    grouped = sorted(tuple(r) for r in G.find_bridges(edges).collect())
+    joined = sorted(tuple(r) for r in G.find_bridges(edges, max_grouped_edges=0).collect())
+    assert grouped == joined and grouped
+
+
+def test_part_paths_agree(spark, sf_small):
+    g = Graphs.load(spark, sf_small)
+    s = split_corpus(g)
+    nodes = G.fill_node_names(g.nodes)
+    grouped = sorted(tuple(r) for r in s.part_nodes.collect())
+    joined = sorted(tuple(r) for r in G.assign_parts(s.parts, nodes, g.weights,
+                                                     max_grouped_nodes=0).collect())
+    assert grouped == joined and grouped
+
+
+def test_parts_by_joins_on_chain_with_skip(spark):
+    g = chain_graph(spark, 20, skip=(3, 6))
+    s = split_corpus(g)
+    grouped = sorted(tuple(r) for r in s.part_nodes.collect())
+    joined = sorted(tuple(r) for r in G.assign_parts(s.parts, g.nodes, g.weights,
+                                                     max_grouped_nodes=0).collect())
+    assert grouped == joined and grouped
