@@ -173,17 +173,23 @@ class RoundTable:
         self.spark = spark
         self.path = run_folder(spark, name)
         self.rounds = 0
+        self.schema = None
 
     def add(self, df: DataFrame) -> DataFrame:
         """Writes ``df`` as the next round and returns it read back."""
         self.rounds += 1
-        df.withColumn("round", F.lit(self.rounds)).write.mode("append") \
-            .partitionBy("round").parquet(self.path)
-        return self.read().filter(F.col("round") == self.rounds).drop("round")
+        tagged = df.withColumn("round", F.lit(self.rounds))
+        self.schema = self.schema or tagged.schema
+        tagged.write.mode("append").partitionBy("round").parquet(self.path)
+        return self._scan().filter(F.col("round") == self.rounds).drop("round")
+
+    def _scan(self) -> DataFrame:
+        # The schema is given, so rounds that wrote no rows read as empty.
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read(self) -> DataFrame:
         """All rounds so far (at least one round must have been added)."""
-        return self.spark.read.parquet(self.path).drop("round")
+        return self._scan().drop("round")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -365,23 +371,25 @@ def node_depths_grouped(edges: DataFrame, roots: DataFrame) -> DataFrame:
 def node_depths_by_joins(edges: DataFrame, roots: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Breadth-first depths by frontier joins, for graphs too big for a task.
 
-    Each round joins the frontier to the edges, drops vertices already
-    reached (``left_anti``) and checkpoints the reached set, so no round
-    holds more than its frontier and lineage stays one round deep."""
-    reached = _root_ids(roots).select("model_id", F.col("root").alias("v"),
-                                      F.lit(0).alias("depth")).checkpoint()
-    frontier = reached
-    e = edges.select("model_id", F.col("src").alias("v"), "dst")
+    Each round joins the frontier to the edges and drops vertices already
+    reached (``left_anti``). Directed edges may point back to any earlier
+    level, so the whole reached set is excluded; it is a round table, read
+    in one scan and never rewritten, and lineage stays one round deep."""
+    table = RoundTable(edges.sparkSession, "depths")
+    frontier = table.add(_root_ids(roots).select("model_id", F.col("root").alias("v"),
+                                                 F.lit(0).alias("depth")))
+    e = edges.select("model_id", F.col("src").alias("v"), "dst").checkpoint()
     depth = 0
     while max_rounds is None or depth < max_rounds:
         depth += 1
-        nxt = (frontier.join(e, ["model_id", "v"]).select("model_id", F.col("dst").alias("v"))
-               .distinct().join(reached, ["model_id", "v"], "left_anti")
-               .withColumn("depth", F.lit(depth))).checkpoint()
+        nxt = table.add(frontier.join(e, ["model_id", "v"]).select("model_id", F.col("dst").alias("v"))
+                        .distinct().join(table.read().select("model_id", "v"), ["model_id", "v"],
+                                         "left_anti")
+                        .withColumn("depth", F.lit(depth)))
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
         frontier = nxt
+    reached = table.read()
     return (reached.filter(F.col("v").rlike("^[0-9]+$"))
             .select("model_id", F.col("v").cast("int").alias("node_idx"), "depth"))
 
