@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeprof.operators.runs import NUMERIC_FEATURES
-from edgeprof.operators.stats import percentile_quantiles
+from edgeprof.operators.stats import approx_quantiles, counted_quantiles
 
 # Prefix of the device indicator columns.
 ONEHOT_PREFIX = "onehot_device"
@@ -39,13 +39,13 @@ def robust_stats(df: DataFrame, cols, exact: bool = True):
     """Median and interquartile range of each column (interpolated)."""
     probs = (0.25, 0.5, 0.75)
     if exact:
-        row = percentile_quantiles(df, cols, probs).first()
+        quartiles = counted_quantiles(df, cols, probs)
     else:
-        from edgeprof.operators.stats import approx_quantiles
         row = approx_quantiles(df, cols, probs).first()
+        quartiles = {c: [row[f"{c}_q{i}"] for i in range(3)] for c in cols}
     centers, scales = [], []
     for c in cols:
-        q25, q50, q75 = row[f"{c}_q0"], row[f"{c}_q1"], row[f"{c}_q2"]
+        q25, q50, q75 = quartiles[c]
         centers.append(float(q50) if q50 is not None else 0.0)
         iqr = (q75 - q25) if q75 is not None and q25 is not None else 0.0
         scales.append(float(iqr) if iqr != 0 else 1.0)

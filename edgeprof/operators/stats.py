@@ -6,11 +6,11 @@ Quantiles are linear interpolations between order statistics at position
 * ``percentile_quantiles`` uses Spark's ``percentile`` aggregate, whose
   buffer is one entry per *distinct* value: right for low-cardinality
   features such as layer counts or one-decimal percentages.
-* ``ranked_quantiles`` sorts the column with a range-partitioned sort, counts
-  rows per sorted partition (a small table of partition sizes), turns the
-  wanted positions into (partition, offset) pairs and reads only those rows.
-  No task ever holds more than one partition, so it suits continuous values
-  such as durations at any scale.
+* ``counted_quantiles`` counts rows per distinct value, range-sorts the
+  counts, places the wanted positions with a small table of partition sizes
+  and reads only those rows. No task ever holds more than one sorted
+  partition, so it suits continuous values such as durations or byte counts
+  at any scale, for many columns in one pass.
 
 ``approx_quantiles`` (``percentile_approx``) is the bounded-memory fallback.
 """
@@ -40,56 +40,82 @@ def approx_quantiles(df: DataFrame, cols, probs, accuracy: int = 10_000) -> Data
     return df.agg(*aggs)
 
 
-def ranked_quantiles(df: DataFrame, col: str, probs) -> list[float | None]:
-    """Exact interpolated quantiles of one column by a distributed sort.
+def counted_quantiles(df: DataFrame, cols, probs) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of several columns by one distributed sort.
 
-    Returns a list aligned with ``probs`` (None for an empty column). The
-    driver receives only per-partition counts and at most two rows per
-    probability.
+    The columns are stacked as ``(column, value)`` rows and counted per
+    distinct value (a partial aggregate, so repeated values collapse before
+    the shuffle and a hot value is one row). The counts are range-sorted
+    and checkpointed; a small table of row counts per (column, partition)
+    places every wanted position in a partition, and a running count inside
+    that partition finds its value. No task holds more than one sorted
+    partition, and the driver receives only the per-partition counts and at
+    most two rows per column and probability. Returns, per column, a list
+    aligned with ``probs`` (None for a column without values).
     """
-    values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    ordered = values.orderBy("v").withColumn("_pid", F.spark_partition_id())
-    ordered = ordered.persist()
-    try:
-        sizes = sorted((r["_pid"], r["n"]) for r in
-                       ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-        n = sum(s for _, s in sizes)
+    from edgeprof.session import checkpoint_dir
+
+    cols, probs = list(cols), [float(p) for p in probs]
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    stacked = (df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols]))
+        .alias("s")).select("s.k", "s.v").filter(F.col("v").isNotNull()))
+    counts = stacked.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    parts = spark.sparkContext.defaultParallelism
+    # Range boundaries are sampled, so the sorted counts are checkpointed:
+    # the size table and the lookup below must see the same partitions.
+    ranked = (counts.repartitionByRange(parts, "k", "v").sortWithinPartitions("k", "v")
+              .withColumn("_pid", F.spark_partition_id())).checkpoint()
+    sizes = sorted((r["k"], r["_pid"], r["rows"]) for r in
+                   ranked.groupBy("k", "_pid").agg(F.sum("n").alias("rows")).collect())
+    totals: dict[str, int] = {}
+    spans: dict[str, list[tuple[int, int, int]]] = {}
+    for k, pid, rows in sizes:
+        lo = totals.get(k, 0)
+        spans.setdefault(k, []).append((pid, lo, rows))
+        totals[k] = lo + rows
+    wanted = []
+    for k, n in totals.items():
+        positions = set()
+        for p in probs:
+            pos = p * (n - 1)
+            positions.update((int(math.floor(pos)), int(math.ceil(pos))))
+        for pos in positions:
+            for pid, lo, rows in spans[k]:
+                if lo <= pos < lo + rows:
+                    wanted.append((k, pid, pos - lo, pos))
+    at: dict[tuple[str, int], float] = {}
+    if wanted:
+        picks = spark.createDataFrame(wanted, "k string, _pid int, _in long, _pos long")
+        in_part = Window.partitionBy("k", "_pid").orderBy("v").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        needed = sorted({pid for _, pid, _, _ in wanted})
+        run = (ranked.filter(F.col("_pid").isin(*needed))
+               .withColumn("_end", F.sum("n").over(in_part)))
+        hits = run.join(F.broadcast(picks), ["k", "_pid"]).filter(
+            (F.col("_in") >= F.col("_end") - F.col("n")) & (F.col("_in") < F.col("_end")))
+        at = {(r["k"], r["_pos"]): r["v"] for r in hits.select("k", "_pos", "v").collect()}
+    out = {}
+    for c in cols:
+        n = totals.get(c, 0)
         if n == 0:
-            return [None for _ in probs]
-        offsets, start = {}, 0
-        for pid, size in sizes:
-            offsets[pid] = (start, size)
-            start += size
-        wanted = set()
+            out[c] = [None for _ in probs]
+            continue
+        vals = []
         for p in probs:
             pos = p * (n - 1)
-            wanted.add(int(math.floor(pos)))
-            wanted.add(int(math.ceil(pos)))
-        picks = []
-        for pos in sorted(wanted):
-            for pid, (lo, size) in offsets.items():
-                if lo <= pos < lo + size:
-                    picks.append((pid, pos - lo + 1, pos))
-        cond = F.lit(False)
-        for pid, rank, _ in picks:
-            cond = cond | ((F.col("_pid") == pid) & (F.col("_rank") == rank))
-        in_part = Window.partitionBy("_pid").orderBy("v")
-        needed = {pid for pid, _, _ in picks}
-        rows = (ordered.filter(F.col("_pid").isin(*needed))
-                .withColumn("_rank", F.row_number().over(in_part))
-                .filter(cond).select("_pid", "_rank", "v").collect())
-        by_key = {(r["_pid"], r["_rank"]): r["v"] for r in rows}
-        at = {pos: by_key[(pid, rank)] for pid, rank, pos in picks}
-    finally:
-        ordered.unpersist()
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        out.append(at[lo] + (at[hi] - at[lo]) * (pos - lo))
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            vals.append(at[(c, lo)] + (at[(c, hi)] - at[(c, lo)]) * (pos - lo))
+        out[c] = vals
     return out
 
 
+def ranked_quantiles(df: DataFrame, col: str, probs) -> list[float | None]:
+    """Exact interpolated quantiles of one column (see ``counted_quantiles``)."""
+    return counted_quantiles(df, [col], probs)[col]
+
+
 def profile_dataset(df: DataFrame, target: str) -> DataFrame:
     """Row and column counts, and type, distinct and null counts of the target."""
     target_type = dict(df.dtypes)[target]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeprof.operators import runs as R
-from edgeprof.operators.stats import describe_column, ranked_quantiles
+from edgeprof.operators.stats import counted_quantiles, describe_column, ranked_quantiles
 from edgeprof.sources.run_logs import read_run_logs, read_written_run_logs, write_run_logs
 from edgeprof.sources.tables import read_table
 
@@ -36,6 +36,24 @@ def test_ranked_quantiles_match_percentile(spark, sf_mid):
     assert d["q50"] == pytest.approx(ranked[1])
 
 
+def test_counted_quantiles_several_columns(spark):
+    import numpy as np
+
+    # A hot repeated value with a long tail, nulls, a one-value column and
+    # a column without values, all in one pass.
+    hot = [7.0] * 40 + [float(i) for i in range(25)] + [None] * 5
+    spread = [float((i * 37) % 101) - 50.5 for i in range(len(hot))]
+    single = [None] * (len(hot) - 1) + [3.5]
+    rows = list(zip(hot, spread, single, [None] * len(hot)))
+    df = spark.createDataFrame(rows, "hot double, spread double, single double, empty double")
+    probs = (0.0, 0.25, 0.5, 0.75, 0.9, 1.0)
+    got = counted_quantiles(df.repartition(5), ["hot", "spread", "single", "empty"], probs)
+    for name, values in (("hot", hot), ("spread", spread), ("single", single)):
+        kept = np.array([v for v in values if v is not None])
+        assert got[name] == pytest.approx(list(np.quantile(kept, probs)), rel=1e-12), name
+    assert got["empty"] == [None] * len(probs)
+
+
 def test_write_run_logs_round_trip(spark, odd_dir):
     runs = read_table(spark, odd_dir, "run_logs")
     out = tempfile.mkdtemp(prefix="run-logs-") + "/logs"
