@@ -84,13 +84,14 @@ def align_runs(indexed: DataFrame, manifest: DataFrame) -> DataFrame:
 def number_runs(aligned: DataFrame) -> DataFrame:
     """``run_number``: ``run_idx`` plus the aligned-run count of all models
     with a smaller name. The running sum is over the per-model table (one row
-    per model), joined back by model."""
+    per model), joined back by model; it is broadcast only below the
+    manifest bound."""
     runs = aligned.select("model_name", "run_idx").distinct()
     per_model = runs.groupBy("model_name").agg(F.count(F.lit(1)).alias("k"))
     w = Window.orderBy("model_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_model.select("model_name",
                                F.coalesce(F.sum("k").over(w), F.lit(0)).alias("offset"))
-    return (runs.join(F.broadcast(offsets), "model_name")
+    return (runs.join(small(offsets), "model_name")
             .select("model_name", "run_idx", (F.col("run_idx") + F.col("offset")).alias("run_number")))
 
 
