@@ -418,6 +418,22 @@ def reachable_bridges(op_bridges: DataFrame, depths: DataFrame) -> DataFrame:
     return b.join(d, ["model_id", "src"]).select("model_id", "src", "dst", "src_depth")
 
 
+def depth_profile(depths: DataFrame, reachable: DataFrame) -> DataFrame:
+    """Per model and depth level: the nodes at that depth, the reachable
+    operator bridges leaving it (the cut candidates there) and the nodes up
+    to and including it. This is what a minimum cut spacing is chosen from.
+    ``(model_id, depth, nodes, bridge_sources, nodes_up_to)``."""
+    per_depth = depths.groupBy("model_id", "depth").agg(F.count(F.lit(1)).alias("nodes"))
+    sources = (reachable.groupBy("model_id", F.col("src_depth").alias("depth"))
+               .agg(F.count(F.lit(1)).alias("bridge_sources")))
+    upto = (Window.partitionBy("model_id").orderBy("depth")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (per_depth.join(sources, ["model_id", "depth"], "left")
+            .select("model_id", "depth", "nodes",
+                    F.coalesce("bridge_sources", F.lit(0)).alias("bridge_sources"),
+                    F.sum("nodes").over(upto).alias("nodes_up_to")))
+
+
 def min_distances(models: DataFrame) -> DataFrame:
     """``(model_id, min_distance)``: ``bridge_dist``, null or negative meaning 6."""
     d = F.col("bridge_dist")

@@ -370,6 +370,13 @@ def reachable_bridges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _split(spark, sf_dir)[1].reachable
 
 
+def model_depth_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nodes and cut candidates per depth level of every model, for choosing
+    each model's minimum cut spacing."""
+    s = _split(spark, sf_dir)[1]
+    return G.depth_profile(s.depths, s.reachable)
+
+
 def space_cuts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted cut bridges per model by the greedy depth-spacing scan."""
     return _split(spark, sf_dir)[1].cuts

@@ -203,3 +203,26 @@ def test_parts_by_joins_on_chain_with_skip(spark):
     joined = sorted(tuple(r) for r in G.assign_parts(s.parts, g.nodes, g.weights,
                                                      max_grouped_nodes=0).collect())
     assert grouped == joined and grouped
+
+
+def test_depth_profile_on_worked_graphs(spark):
+    s = split_corpus(chain_graph(spark, 10))
+    got = sorted(tuple(r)[1:] for r in G.depth_profile(s.depths, s.reachable).collect())
+    assert got == [(d, 1, 1 if d < 10 else 0, d) for d in range(1, 11)]
+    # input -> a -> b -> c -> d -> output with a skip edge a -> c
+    s = split_corpus(chain_graph(spark, 4, skip=(0, 2)))
+    got = sorted(tuple(r)[1:] for r in G.depth_profile(s.depths, s.reachable).collect())
+    assert got == [(1, 1, 0, 1), (2, 2, 1, 3), (3, 1, 0, 4)]
+
+
+def test_depth_profile_totals(spark, sf_small):
+    s = split_corpus(Graphs.load(spark, sf_small))
+    prof = G.depth_profile(s.depths, s.reachable)
+    totals = {r.model_id: (r.n, r.b, r.last) for r in prof.groupBy("model_id").agg(
+        F.sum("nodes").alias("n"), F.sum("bridge_sources").alias("b"),
+        F.max("nodes_up_to").alias("last")).collect()}
+    nodes = {r.model_id: r["count"] for r in s.depths.groupBy("model_id").count().collect()}
+    bridges = {r.model_id: r["count"] for r in s.reachable.groupBy("model_id").count().collect()}
+    assert nodes and set(totals) == set(nodes)
+    for m, (n, b, last) in totals.items():
+        assert n == nodes[m] == last and b == bridges.get(m, 0), m
