@@ -90,8 +90,11 @@ def ship_package(spark: SparkSession) -> None:
     """Makes this package importable in Python workers.
 
     Jobs with pandas functions call this once per application: the package
-    folder is zipped and added with ``addPyFile``, which Spark copies to
-    every executor. Where the package is already installed this is harmless.
+    folder is zipped into a fresh folder under the checkpoint folder and
+    added with ``addPyFile``, which Spark copies to every executor. When the
+    checkpoint folder is a remote file system (not a mounted path), the
+    package must come with the application instead -- installed on the
+    workers or passed with ``--py-files`` -- and nothing is zipped.
     """
     import zipfile
 
@@ -99,9 +102,14 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    folder_uri = run_folder(spark, "package")
+    if not is_local_path(folder_uri):
+        _SHIPPED.add(app)
+        return
     root = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(root)
-    target = os.path.join(tempfile.mkdtemp(prefix="edgeprof-py-"), "edgeprof.zip")
+    ensure_dir(folder_uri)
+    target = os.path.join(local_path(folder_uri), "edgeprof.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
