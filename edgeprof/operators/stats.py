@@ -182,3 +182,37 @@ def group_positions(df: DataFrame, keys, order, out: str = "position",
     joined = ranked.join(offsets.select(*keys, "_pid", "_off", "_first"), [*keys, "_pid"])
     pos = (F.col("_rid") - F.col("_first") + 1 + F.col("_off")).cast("long")
     return joined.withColumn(out, pos).drop("_pid", "_rid", "_off", "_first")
+
+
+def prior_max(df: DataFrame, keys, order, value: str, out: str,
+              partitions: int | None = None) -> DataFrame:
+    """``out``: the greatest ``value`` over the earlier rows of the same
+    ``keys`` group by ``order`` (null for a group's first row).
+
+    The same numbers as ``max(value)`` over a window partitioned by ``keys``
+    and framed ``(unboundedPreceding, -1)``, without putting a whole group in
+    one task: rows are range-partitioned and sorted by ``keys + order`` (a
+    hot group spans several partitions), each row takes the running maximum
+    before it inside its piece of the group, and a small table of
+    per-(group, partition) maxima carries the maximum of the group's earlier
+    partitions. ``order`` must make the order total. The sorted frame is
+    materialized with a reliable checkpoint.
+    """
+    from edgeprof.session import checkpoint_dir
+
+    keys, order = list(keys), list(order)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    checkpoint_dir(df.sparkSession)
+    # Range boundaries come from sampling, so the sorted frame is
+    # checkpointed: the maxima table and the rows must see the same pieces.
+    ranked = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint()
+    pieces = ranked.groupBy(*keys, "_pid").agg(F.max(value).alias("_pmax"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(*keys, "_pid", F.max("_pmax").over(earlier).alias("_carry"))
+    inside = (Window.partitionBy(*keys, "_pid").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (ranked.withColumn("_in", F.max(value).over(inside))
+            .join(carried, [*keys, "_pid"])
+            .withColumn(out, F.greatest("_carry", "_in"))
+            .drop("_pid", "_carry", "_in"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeprof.functions.durations import utc_day, utc_hour
 from edgeprof.functions.numbers import finite_double, quantize_cpu, quantize_disk
+from edgeprof.operators.stats import prior_max
 
 CPU_METRIC = "node_cpu_seconds_total"
 AVAIL_METRIC = "node_filesystem_avail_bytes"
@@ -139,13 +140,15 @@ def late_samples(samples: DataFrame, order_col: str = "arrival") -> DataFrame:
     """Samples that arrive after a later-stamped sample of the same series.
 
     ``order_col`` is the arrival order (file position). Lateness is the
-    series' greatest timestamp seen before arrival minus the sample's own."""
-    w = (Window.partitionBy("metric", "_series").orderBy(order_col)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = F.max("ts").over(w)
-    lateness = (F.unix_micros(seen) - F.unix_micros("ts")) / F.lit(1e6)
-    flagged = samples.withColumn("_series", series_key()).withColumn("lateness_s", lateness)
-    return flagged.filter(F.col("lateness_s") > 0).drop("_series")
+    series' greatest timestamp seen before arrival minus the sample's own.
+    A busy series may hold a large share of all samples, so the running
+    maximum is a range sort with carried partition maxima (``prior_max``),
+    not a window holding a whole series in one task."""
+    keyed = samples.withColumn("_series", series_key())
+    seen = prior_max(keyed, ["metric", "_series"], [order_col], "ts", "_seen")
+    lateness = (F.unix_micros("_seen") - F.unix_micros("ts")) / F.lit(1e6)
+    return (seen.withColumn("lateness_s", lateness).filter(F.col("lateness_s") > 0)
+            .drop("_series", "_seen"))
 
 
 def gpu_usage(gpu_samples: DataFrame) -> DataFrame:

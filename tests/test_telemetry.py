@@ -54,3 +54,40 @@ def test_fastest_device_ties(spark):
     s = spark.createDataFrame([(1, "b", 1.0), (1, "a", 1.0), (1, "c", None), (2, "c", None)],
                               "request_id long, node string, prediction double")
     assert [tuple(r) for r in PL.fastest_device(s).collect()] == [(1, "a", 1.0)]
+
+
+def test_prior_max_matches_window(spark):
+    from pyspark.sql import Window
+
+    from edgeprof.operators.stats import prior_max
+
+    # One hot group holds most rows; values include nulls and repeats.
+    rows = [("hot" if i % 7 else f"g{i % 3}", i, None if i % 11 == 0 else float((i * 53) % 97))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, pos int, v double")
+    got = prior_max(df, ["k"], ["pos"], "v", "m", partitions=6)
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_late_samples_brute_force(spark):
+    # Made-up samples of two series; arrival order is the position field.
+    series = [{"instance": "a", "mode": "idle"}, {"instance": "b", "mode": "idle"}]
+    stamps = [0, 30, 15, 60, 45, 45, 10, 90, 75]
+    rows = []
+    for pos, s in enumerate(stamps * 2):
+        labels = series[pos % 2]
+        rows.append(("node_cpu_seconds_total", labels, T0 + dt.timedelta(seconds=s), 1.0, pos))
+    df = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, "
+                                     "value double, arrival int")
+    got = sorted((r.labels["instance"], r.arrival, r.lateness_s)
+                 for r in TM.late_samples(df).collect())
+    want = []
+    latest: dict[str, dt.datetime] = {}
+    for metric, labels, ts, _, pos in rows:
+        key = labels["instance"]
+        if key in latest and latest[key] > ts:
+            want.append((key, pos, (latest[key] - ts).total_seconds()))
+        latest[key] = max(latest.get(key, ts), ts)
+    assert got == sorted(want) and want
