@@ -50,6 +50,38 @@ def test_state_as_of_tolerance(spark):
     assert got == {1: (20, 50.0), 2: (10, 50.0), 3: (None, None)}
 
 
+def test_state_as_of_brute_force(spark):
+    # Made-up windows of two devices at uneven starts (some off the minute)
+    # and requests on, between and exactly at window ends and the tolerance.
+    starts = [0, 60, 90, 240, 600, 615, 1200, 1260, 2000]
+    cpu_rows = [(inst, T0 + dt.timedelta(seconds=s + k), int(s / 10) + k)
+                for k, inst in enumerate(["a", "b"]) for s in starts]
+    disk_rows = [(inst, T0 + dt.timedelta(seconds=s), float(s) / 100)
+                 for inst in ["a"] for s in starts[::2]]
+    req_s = [0, 59, 60, 120, 150.5, 660, 675, 1260, 1860, 1920, 1921, 2600, 2660, 2661]
+    inv = spark.createDataFrame([("n1", "a"), ("n2", "b")], "node string, instance string")
+    cpu = spark.createDataFrame(cpu_rows, "instance string, window_start timestamp, cpu_pct int")
+    disk = spark.createDataFrame(disk_rows, "instance string, window_start timestamp, disk_pct double")
+    cand_rows = [(i, T0 + dt.timedelta(seconds=r), n) for i, r in enumerate(req_s) for n in ("n1", "n2")]
+    cands = spark.createDataFrame(cand_rows, "request_id long, received_at timestamp, node string")
+    got = {(r.request_id, r.node): (r.cpu_pct, r.disk_pct, r.state_ts)
+           for r in PL.state_as_of(cands, inv, cpu, disk).collect()}
+
+    def as_of(rows, inst, at):
+        ends = [(w + dt.timedelta(minutes=1), v) for i, w, v in rows if i == inst]
+        ok = [(e, v) for e, v in ends if at - dt.timedelta(minutes=10) <= e <= at]
+        return max(ok) if ok else (None, None)
+
+    want = {}
+    for rid, at, node in cand_rows:
+        inst = {"n1": "a", "n2": "b"}[node]
+        (ce, cv), (de, dv) = as_of(cpu_rows, inst, at), as_of(disk_rows, inst, at)
+        stamps = [e for e in (ce, de) if e is not None]
+        want[(rid, node)] = (cv, dv, max(stamps) if stamps else None)
+    assert got == want
+    assert any(v[0] is not None for v in want.values()) and any(v[0] is None for v in want.values())
+
+
 def test_fastest_device_ties(spark):
     s = spark.createDataFrame([(1, "b", 1.0), (1, "a", 1.0), (1, "c", None), (2, "c", None)],
                               "request_id long, node string, prediction double")
