@@ -26,8 +26,6 @@ from edgeprof.sources.tables import read_table
 
 @dataclass
 class FleetState:
-    parsed: DataFrame
-    rates: DataFrame
     cpu: DataFrame
     disk: DataFrame
     inventory: DataFrame
@@ -37,18 +35,23 @@ _STATE: dict[tuple[str, str], FleetState] = {}
 
 
 def fleet_state(spark: SparkSession, sf_dir: str) -> FleetState:
-    """Parsed samples and per-window CPU, disk and inventory of a folder,
-    checkpointed once per application."""
+    """Per-window CPU and disk and the inventory of a folder, checkpointed
+    once per application.
+
+    Only these small per-(instance, minute) and per-node tables are
+    materialized. Each is computed from a scan of its own metrics: the
+    metric tests are on a grouping key of the sample deduplication, so they
+    reach the Parquet scan as pushed filters and no job reads or stores the
+    whole sample table."""
     key = (spark.sparkContext.applicationId, sf_dir)
     if key not in _STATE:
         checkpoint_dir(spark)
         raw = read_table(spark, sf_dir, "metric_samples")
-        parsed = TM.parse_samples(raw).checkpoint()
-        rates = TM.counter_rate(parsed).checkpoint()
-        cpu = TM.cpu_usage(rates).checkpoint()
+        parsed = TM.parse_samples(raw)
+        cpu = TM.cpu_usage(TM.counter_rate(parsed)).checkpoint()
         disk = TM.disk_usage(parsed).checkpoint()
         inventory = TM.device_inventory(raw).checkpoint()
-        _STATE[key] = FleetState(parsed, rates, cpu, disk, inventory)
+        _STATE[key] = FleetState(cpu, disk, inventory)
     return _STATE[key]
 
 
