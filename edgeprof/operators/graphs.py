@@ -21,7 +21,6 @@ from collections import deque
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgeprof.operators.characteristics import distinct_io, distinct_nodes, distinct_weights
 
