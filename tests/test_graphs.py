@@ -226,3 +226,26 @@ def test_depth_profile_totals(spark, sf_small):
     assert nodes and set(totals) == set(nodes)
     for m, (n, b, last) in totals.items():
         assert n == nodes[m] == last and b == bridges.get(m, 0), m
+
+
+def test_join_paths_on_empty_input(spark):
+    edges = spark.createDataFrame([], "model_id long, src string, dst string")
+    roots = spark.createDataFrame([], "model_id long, root_tensor string")
+    assert G.find_bridges_by_joins(edges).count() == 0
+    assert G.node_depths_by_joins(edges, roots).count() == 0
+    # A part whose outputs have no producer reaches no node.
+    nodes = spark.createDataFrame([(1, 0, "n", "Relu", ["x"], ["y"])], NODE_SCHEMA)
+    parts = spark.createDataFrame([(1, 1, ["x"], ["nothing"])],
+                                  "model_id long, part_no int, inputs array<string>, outputs array<string>")
+    weights = spark.createDataFrame([], WEIGHT_SCHEMA)
+    assert G.assign_parts_by_joins(parts, nodes, weights).count() == 0
+
+
+def test_round_table_keeps_rounds_apart(spark):
+    t = G.RoundTable(spark, "round-table-test")
+    first = t.add(spark.createDataFrame([(1, "a"), (1, "b")], "model_id long, v string"))
+    empty = t.add(spark.createDataFrame([], "model_id long, v string"))
+    third = t.add(spark.createDataFrame([(2, "c")], "model_id long, v string"))
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "a"), (1, "b")]
+    assert empty.isEmpty() and [tuple(r) for r in third.collect()] == [(2, "c")]
+    assert sorted(tuple(r) for r in t.read().collect()) == [(1, "a"), (1, "b"), (2, "c")]
