@@ -169,10 +169,13 @@ def late_sample_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Samples that arrived after later-stamped samples of their series, with
     the lateness in seconds and a lateness band. Arrival order is the row's
     position in its file."""
+    # Only the reported columns enter the sort: it is checkpointed, and a
+    # checkpoint stops column pruning.
     raw = read_table(spark, sf_dir, "metric_samples").select(
-        "*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    arrived = raw.withColumn("arrival", F.struct("_f", "_r"))
-    late = TM.late_samples(arrived)
+        "metric", "labels", "ts",
+        F.struct(F.col("_metadata.file_path").alias("_f"),
+                 F.col("_metadata.row_index").alias("_r")).alias("arrival"))
+    late = TM.late_samples(raw)
     band = (F.when(F.col("lateness_s") < 60, F.lit("<1m"))
             .when(F.col("lateness_s") < 600, F.lit("1-10m"))
             .when(F.col("lateness_s") < 3600, F.lit("10-60m")).otherwise(F.lit(">=60m")))
