@@ -35,6 +35,7 @@ DEPTH = 2 * OWN    # values by which it sorts: its own, then those of the next t
 LEAST_PREFIX = 2   # neighbours must agree in so many first values
 NEIGHBOURS = 3     # candidates on either side
 HEAD_PREFIXES = (2, 4)  # in regions of such prefixes, the smallest id is a candidate for all
+MOST_BROADCAST_IDS = 4_000_000
 AT_ONCE = 1 << 16  # shingles hashed at a time, so that long texts need no more memory
 
 _MIX = np.random.default_rng(20_240_229).integers(0, 1 << 32, (2, TREES * OWN, 1), dtype=np.uint32)
@@ -106,27 +107,33 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
                        "doc_id long, n_shingles long, set_id binary, signature binary")
 
 
-def standing_together(tree: np.ndarray, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+def standing_together(tree: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray,
+                      percent: int) -> np.ndarray:
     """Candidate pairs (two rows of ids) among sorted rows of trees.
 
     Pairs are near neighbours, and every document with the smallest id of its region:
-    versions of one text often resemble the first more than each other.
+    versions of one text often resemble the first more than each other. The sizes of the
+    sets must allow the similarity.
     """
-    found = []
+    at, found = np.arange(len(doc)), []
     for step in range(1, NEIGHBOURS + 1):
         near = ((tree[step:] == tree[:-step])
                 & (key[step:, :LEAST_PREFIX] == key[:-step, :LEAST_PREFIX]).all(axis=1))
-        found.append(np.stack([doc[step:][near], doc[:-step][near]]))
+        found.append(np.stack([at[step:][near], at[:-step][near]]))
     for depth in HEAD_PREFIXES:
         new = np.ones(len(doc), bool)
         new[1:] = (tree[1:] != tree[:-1]) | (key[1:, :depth] != key[:-1, :depth]).any(axis=1)
-        least = np.minimum.reduceat(doc, np.flatnonzero(new))
-        found.append(np.stack([doc, least[np.cumsum(new) - 1]]))
-    pairs = np.concatenate(found, axis=1)
+        region = np.cumsum(new) - 1
+        order = np.lexsort((doc, region))
+        head = order[np.flatnonzero(new)]  # regions keep their places when sorted by id inside
+        found.append(np.stack([at, head[region]]))
+    one, two = np.concatenate(found, axis=1)
+    fits = 100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])
+    pairs = np.stack([doc[one[fits]], doc[two[fits]]])
     return np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
 
 
-def tree_candidates(classes: DataFrame) -> DataFrame:
+def tree_candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``a`` < ``b`` of classes that stand together in some tree.
 
     Trees are sorted across partitions, so a crowded region spans many tasks.
@@ -134,17 +141,17 @@ def tree_candidates(classes: DataFrame) -> DataFrame:
     rows = classes.select(F.posexplode(F.expr(
         f"transform(sequence(0, {TREES - 1}), t -> substring("
         f"concat(signature, substring(signature, 1, {2 * OWN})), t * {2 * OWN} + 1, {2 * DEPTH}))"))
-        .alias("tree", "key"), "doc_id")
+        .alias("tree", "key"), "doc_id", "n_shingles")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = None
         for batch in batches:
             key = np.frombuffer(b"".join(batch.column(1).to_pylist()), ">u2").reshape(-1, DEPTH)
-            own = (np.asarray(batch.column(0)), key, np.asarray(batch.column(2)))
+            own = (np.asarray(batch.column(0)), key, np.asarray(batch.column(2)), np.asarray(batch.column(3)))
             if rows:  # the last rows of the batch before have neighbours in this one
                 own = tuple(np.concatenate([x[-NEIGHBOURS:], y]) for x, y in zip(rows, own))
             rows = own
-            pairs = standing_together(*rows)
+            pairs = standing_together(*rows, percent)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
                                              names=["a", "b"])
 
@@ -157,8 +164,7 @@ def tree_candidates(classes: DataFrame) -> DataFrame:
 def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose signatures agree often enough for a similarity of ``percent``.
 
-    The bound lies four standard deviations below it. The sizes of the sets must allow
-    the similarity as well.
+    The bound lies four standard deviations below it.
     """
     share, n = percent / 100, TREES * OWN
     least = int(n * share - 4 * (n * share * (1 - share)) ** 0.5)
@@ -171,12 +177,9 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(enough)
 
     def side(name: str) -> DataFrame:
-        return classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"),
-                              F.col("n_shingles").alias(f"n_{name}"))
+        return classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"of_{name}"))
 
-    both = (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .select("a", "b", "of_a", "of_b"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
     return map_batches(both, agree, "a long, b long")
 
 
@@ -213,8 +216,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     first = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
     classes = (known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .dropDuplicates(["doc_id"]))
-    candidates = stored(likely(tree_candidates(classes), classes, percent), "candidates")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    candidates = stored(likely(tree_candidates(classes, percent), classes, percent), "candidates")
+    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-ids")
+    if wanted.count() <= MOST_BROADCAST_IDS:  # beyond it, texts are shuffled behind Spark's own filter
+        wanted = F.broadcast(wanted)
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
                    .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
