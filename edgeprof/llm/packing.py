@@ -37,12 +37,13 @@ class WordIds(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def learn(self, words: set[bytes]) -> None:
+        """Encodes the words not seen before, all at once."""
         if len(self) >= self.MOST:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
+        new = [word for word in words if word not in self]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
 
 
 _WORDS: dict[str, WordIds] = {}
@@ -67,7 +68,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataF
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = b"".join(map(words.__getitem__, text.split())) + end
+                own = text.split()
+                words.learn(set(own))
+                ids = b"".join(map(words.__getitem__, own)) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
                     rows.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece, zlib.crc32(piece)))
