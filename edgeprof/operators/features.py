@@ -29,10 +29,9 @@ ONEHOT_PREFIX = "onehot_device"
 # learning rate 0.1, depth 6, seed 42.
 GBT_DEFAULTS = {"maxIter": 145, "stepSize": 0.1, "maxDepth": 6, "seed": 42, "maxBins": 256}
 
-# Execution settings that do not change the fitted trees: node ids are cached
-# between iterations (and checkpointed every 10) instead of re-walking every
-# tree for every row.
-GBT_EXECUTION = {"cacheNodeIds": True, "checkpointInterval": 10}
+# Execution settings that do not change the fitted trees. Caching node ids costs
+# more jobs per tree than the shallow walk that it saves.
+GBT_EXECUTION = {"cacheNodeIds": False, "checkpointInterval": 10}
 
 
 def robust_stats(df: DataFrame, cols, exact: bool = True):

@@ -190,13 +190,7 @@ def predicted_vs_actual(predictions: DataFrame) -> DataFrame:
 
 def tree_nodes(model_path: str, spark) -> DataFrame:
     """The saved trees of a persisted predictor as rows of its Parquet data."""
-    import glob
-    import os
-    from edgeprof.session import local_path
-    stages = sorted(glob.glob(os.path.join(local_path(model_path), "stages", "*GBTRegress*")))
-    if not stages:
-        raise ValueError(f"no boosted trees under {model_path}")
-    return spark.read.parquet(os.path.join(stages[-1], "data"))
+    return spark.read.parquet(f"{model_path}/stages/*GBTRegress*/data")
 
 
 def feature_importance(model_path: str, model: PipelineModel, spark) -> DataFrame:
@@ -213,4 +207,5 @@ def feature_importance(model_path: str, model: PipelineModel, spark) -> DataFram
     name_map = F.create_map(*[x for i, nm in enumerate(names) for x in (F.lit(i), F.lit(nm))])
     feature = F.coalesce(F.try_element_at(name_map, F.col("idx")),
                          F.concat(F.lit("Unknown_"), F.col("idx").cast("string")))
-    return counts.select(feature.alias("feature"), F.col("splits").cast("long"))
+    return (counts.select(feature.alias("feature"), F.col("splits").cast("long"))
+            .orderBy(F.desc("splits"), "feature"))

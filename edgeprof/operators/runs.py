@@ -263,7 +263,10 @@ def assemble_runs(samples: DataFrame, timings: DataFrame, catalog: DataFrame) ->
     Samples and timings meet on ``(model_name, device, session_id,
     execution_number)`` -- the execution number restarts in every session --
     and the structure joins by model name (a left join, so runs of models
-    missing from the catalogue keep null structure)."""
+    missing from the catalogue keep null structure). A run without a device
+    meets the timing without one."""
     keys = ["model_name", "device", "session_id", "execution_number"]
-    return (samples.join(timings, keys, "inner")
+    times = timings.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return (samples.join(times, same, "inner").drop(*[f"_{k}" for k in keys])
             .join(catalog, "model_name", "left"))

@@ -20,16 +20,20 @@ from edgeprof.session import checkpoint_dir, run_folder
 from edgeprof.sources.tables import read_table
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.prepare_training_set(read_table(spark, sf_dir, "run_logs"))
 
 
 def _materialized(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Writes the training rows once, reads them back spread over every core
-    and keeps them cached: each boosting iteration scans them again."""
+    """Writes the training rows once and keeps them cached, since each boosting
+    iteration scans them again. Their number decides the partitions: a fit runs
+    thousands of short jobs, whose cost is in the tasks when rows are few."""
     rows.write.mode("errorifexists").parquet(path)
-    back = spark.read.parquet(path).repartition(spark.sparkContext.defaultParallelism)
-    return back.persist()
+    back = spark.read.parquet(path)
+    return back.coalesce(back.count() // ROWS_PER_PARTITION + 1).persist()
 
 
 @dataclass
@@ -69,7 +73,7 @@ _CV: dict[tuple, CVResult] = {}
 
 
 def cross_validation(spark: SparkSession, sf_dir: str, gbt_params: dict | None = None,
-                     k: int = L.N_FOLDS, parallelism: int = 4) -> CVResult:
+                     k: int = L.N_FOLDS, parallelism: int = L.N_FOLDS) -> CVResult:
     """Ten-fold cross-validation of a folder's prepared runs, run once per
     application: held-out predictions, fold metrics and the best fold's model
     are written under the checkpoint folder."""

@@ -81,3 +81,13 @@ def test_impute_mode_ties_pick_smallest(spark):
     df = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1), (5, 0)], "run_id long, c int")
     got = dict(tuple(r) for r in R.impute_mode(df, "c").collect())
     assert got[3] == 0
+
+
+def test_assembled_runs_keep_those_without_a_device(spark):
+    from edgeprof.operators.runs import assemble_runs
+    keys = "model_name string, device string, session_id long, execution_number long"
+    samples = spark.createDataFrame([("m", None, 1, 1, 0.5), ("m", "jetson", 1, 1, 0.7)], keys + ", load double")
+    timings = spark.createDataFrame([("m", None, 1, 1, "0:00:01"), ("m", "jetson", 1, 1, "0:00:02")], keys + ", took string")
+    catalog = spark.createDataFrame([("m", 3)], "model_name string, conv_layers int")
+    found = {(r.device, r.load, r.took, r.conv_layers) for r in assemble_runs(samples, timings, catalog).collect()}
+    assert found == {(None, 0.5, "0:00:01", 3), ("jetson", 0.7, "0:00:02", 3)}

@@ -19,3 +19,15 @@ def test_stream_equals_batch_and_restarts(spark, sf_small):
     batch = rows_of_spark(cpu.join(disk, ["instance", "window_start"], "full")
                           .select("instance", "window_start", "cpu_pct", "disk_pct"))
     assert first == batch and again == first
+
+
+def test_late_files_count(spark, sf_small):
+    """Four files, the newest samples first, give the state of one file."""
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    samples = read_table(spark, sf_small, "metric_samples")
+    bounds = samples.selectExpr("percentile_approx(unix_seconds(ts), array(0.25, 0.5, 0.75)) AS q").first().q
+    for low, high in zip([*bounds[::-1], 0], [2**40, *bounds[::-1]]):
+        part = samples.where(f"unix_seconds(ts) >= {low} AND unix_seconds(ts) < {high}")
+        part.coalesce(1).write.mode("append").parquet(folder + "/metric_samples.parquet")
+    split = rows_of_spark(stream_device_state(spark, folder, folder + "/a"))
+    assert split == rows_of_spark(stream_device_state(spark, sf_small, folder + "/b"))

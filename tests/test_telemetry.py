@@ -123,3 +123,11 @@ def test_late_samples_brute_force(spark):
             want.append((key, pos, (latest[key] - ts).total_seconds()))
         latest[key] = max(latest.get(key, ts), ts)
     assert got == sorted(want) and want
+
+
+def test_nested_request_key_does_not_hide_the_own_one(spark):
+    from edgeprof.operators.placement import parse_requests
+    body = '{"meta": {"conv_layers": 1}, "conv_layers": 2, "pool_layers": "3", "total_parameters": 10000000000000000000}'
+    rows = spark.createDataFrame([(1, None, body)], "request_id long, received_at timestamp, body string")
+    row = parse_requests(rows).first()
+    assert (row.conv_layers, row.pool_layers, int(row.total_parameters)) == (2, None, 10**19)
