@@ -45,7 +45,7 @@ _MIX[0] |= 1
 class WordHashes(dict):
     """64-bit hashes of words, kept for words seen before."""
 
-    MOST = 1_000_000
+    MOST = 400_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.MOST:

@@ -32,9 +32,10 @@ class WordIds(dict):
     For tokenizers that drop white space and never join what stands around it.
     """
 
-    MOST = 1_000_000
+    MOST = 400_000
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_str(definition)
 
     def learn(self, words: set[bytes]) -> None:
