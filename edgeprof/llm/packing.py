@@ -10,6 +10,7 @@ never the tokens.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -29,22 +30,36 @@ GROUP = 50_000  # pieces packed together
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, kept for words seen before.
 
-    For tokenizers that drop white space and never join what stands around it.
+    For tokenizers that drop white space, never join what stands around it, and cut
+    between a letter and a mark. So ``end.`` is looked up as ``end`` and ``.``. ASCII
+    letters stay as they are but for their case, so they go straight to the model.
     """
 
-    MOST = 400_000
+    MOST = 1_000_000
+    MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_str(definition)
+        self.named = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        self.lower = self.tokenizer.normalizer.normalize_str("A") == "a"
 
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes the words not seen before, all at once."""
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.MOST:
             self.clear()
-        new = [word for word in words if word not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(new, found))
+        bare = word.rstrip(self.MARKS)
+        if len(bare) < len(word) and bare[-1:].isalpha() and not any(x in word for x in self.named):
+            found = self[bare] + self[word[len(bare):]]
+        elif self.lower and word != word.lower() and word.isalpha():
+            found = self[word.lower()]
+        else:
+            text = word.decode()
+            ids = ([x.id for x in self.model.tokenize(text)] if word.isalpha() else
+                   self.tokenizer.encode(text, add_special_tokens=False).ids)
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
 
 _WORDS: dict[str, WordIds] = {}
@@ -69,9 +84,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataF
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = text.split()
-                words.learn(set(own))
-                ids = b"".join(map(words.__getitem__, own)) + end
+                ids = b"".join(map(words.__getitem__, text.split())) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
                     rows.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece, zlib.crc32(piece)))
