@@ -118,6 +118,21 @@ def network_type_expr() -> F.Column:
             .otherwise(F.lit(UNKNOWN)))
 
 
+def pool_layer_counts(models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pooling layers of every model in ``models``, 0 for those without nodes."""
+    pools = distinct_nodes(nodes.filter(F.col("op_type").isin(*POOL_OPS)).select("model_id", "node_idx"))
+    counts = pools.groupBy("model_id").agg(F.count(F.lit(1)).alias("pool_layers"))
+    return (models.select("model_id").join(counts, "model_id", "left")
+            .select("model_id", F.coalesce("pool_layers", F.lit(0)).cast("long").alias("pool_layers")))
+
+
+def network_types(models: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Network family of every model in ``models``, also for those without nodes."""
+    kinds = nodes.groupBy("model_id").agg(network_type_expr().alias("network_type"))
+    return (models.select("model_id").join(kinds, "model_id", "left")
+            .select("model_id", F.coalesce("network_type", F.lit(MLP)).alias("network_type")))
+
+
 def layer_summary(nodes: DataFrame, weights: DataFrame) -> DataFrame:
     """Per model with nodes: conv, pool and fc layer counts, filters and type."""
     flags = layer_flags(nodes, weights)

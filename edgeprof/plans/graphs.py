@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from edgeprof.operators import characteristics as C
 from edgeprof.operators import graphs as G
 from edgeprof.session import checkpoint_dir, run_folder, ship_package
-from edgeprof.sources.tables import read_table
+from edgeprof.sources.tables import read_table, table_state
 
 
 @dataclass
@@ -130,8 +130,7 @@ FROM model_files m LEFT JOIN {LAYER_SUMMARY_SQL} s ON m.model_id = s.model_id"""
 
 def count_pool_layers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pooling layers per uploaded model."""
-    g = Graphs.load(spark, sf_dir)
-    return C.characterize(g.models, g.nodes, g.weights).select("model_id", "pool_layers")
+    return C.pool_layer_counts(read_table(spark, sf_dir, "model_files"), read_table(spark, sf_dir, "graph_nodes"))
 
 
 COUNT_POOL_LAYERS_SQL = f"""
@@ -152,8 +151,7 @@ FROM model_files m LEFT JOIN {LAYER_SUMMARY_SQL} s ON m.model_id = s.model_id"""
 
 def network_type_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Network family of every uploaded model."""
-    g = Graphs.load(spark, sf_dir)
-    return C.characterize(g.models, g.nodes, g.weights).select("model_id", "network_type")
+    return C.network_types(read_table(spark, sf_dir, "model_files"), read_table(spark, sf_dir, "graph_nodes"))
 
 
 NETWORK_TYPE_SQL = f"""
@@ -336,12 +334,14 @@ def split_status(models: DataFrame, nodes: DataFrame, violations: DataFrame, cut
     return done.unionByName(failed)
 
 
-_SPLITS: dict[tuple[str, str], tuple[Graphs, Split]] = {}
+_SPLITS: dict[tuple, tuple[Graphs, Split]] = {}
 
 
 def _split(spark: SparkSession, sf_dir: str) -> tuple[Graphs, Split]:
-    """The default split of a folder's corpus, computed once per application."""
-    key = (spark.sparkContext.applicationId, sf_dir)
+    """The default split of a folder's corpus, computed once per application
+    and state of its tables."""
+    key = (spark.sparkContext.applicationId, sf_dir,
+           table_state(spark, sf_dir, "graph_nodes", "graph_weights", "graph_io", "model_files"))
     if key not in _SPLITS:
         ship_package(spark)
         checkpoint_dir(spark)

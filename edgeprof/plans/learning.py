@@ -1,8 +1,9 @@
 """Jobs that fit, cross-validate, assess and persist the latency predictor.
 
 Fits are expensive (145 boosted trees), so a session fits the predictor and
-runs the cross-validation of a data folder once; the results are written to
-the checkpoint folder and every later job reads them back from Parquet.
+runs the cross-validation of a data folder once, and again only when its run table
+has changed; the results are written to the checkpoint folder and every later job
+reads them back from Parquet.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from edgeprof.operators import features as FE
 from edgeprof.operators import learning as L
 from edgeprof.operators import runs as R
 from edgeprof.session import checkpoint_dir, run_folder
-from edgeprof.sources.tables import read_table
+from edgeprof.sources.tables import read_table, table_state
 
 
 ROWS_PER_PARTITION = 50_000
@@ -49,7 +50,7 @@ _FITTED: dict[tuple, Fitted] = {}
 def trained_predictor(spark: SparkSession, sf_dir: str, gbt_params: dict | None = None) -> Fitted:
     """The predictor fitted on all prepared runs of a folder, saved once per
     application and reused."""
-    key = (spark.sparkContext.applicationId, sf_dir, tuple(sorted((gbt_params or {}).items())))
+    key = (spark.sparkContext.applicationId, sf_dir, table_state(spark, sf_dir, "run_logs"), tuple(sorted((gbt_params or {}).items())))
     if key not in _FITTED:
         checkpoint_dir(spark)
         out = run_folder(spark, "latency_model")
@@ -77,7 +78,7 @@ def cross_validation(spark: SparkSession, sf_dir: str, gbt_params: dict | None =
     """Ten-fold cross-validation of a folder's prepared runs, run once per
     application: held-out predictions, fold metrics and the best fold's model
     are written under the checkpoint folder."""
-    key = (spark.sparkContext.applicationId, sf_dir, tuple(sorted((gbt_params or {}).items())), k)
+    key = (spark.sparkContext.applicationId, sf_dir, table_state(spark, sf_dir, "run_logs"), tuple(sorted((gbt_params or {}).items())), k)
     if key not in _CV:
         checkpoint_dir(spark)
         out = run_folder(spark, "cross_validation")

@@ -21,7 +21,7 @@ from edgeprof.plans.learning import trained_predictor
 from edgeprof.plans.sql import finite_double_sql
 from edgeprof.session import checkpoint_dir, run_folder
 from edgeprof.sources.sinks import read_placements, write_placements
-from edgeprof.sources.tables import read_table
+from edgeprof.sources.tables import read_table, table_state
 
 
 @dataclass
@@ -31,19 +31,19 @@ class FleetState:
     inventory: DataFrame
 
 
-_STATE: dict[tuple[str, str], FleetState] = {}
+_STATE: dict[tuple, FleetState] = {}
 
 
 def fleet_state(spark: SparkSession, sf_dir: str) -> FleetState:
     """Per-window CPU and disk and the inventory of a folder, checkpointed
-    once per application.
+    once per application and state of the sample table.
 
     Only these small per-(instance, minute) and per-node tables are
     materialized. Each is computed from a scan of its own metrics: the
     metric tests are on a grouping key of the sample deduplication, so they
     reach the Parquet scan as pushed filters and no job reads or stores the
     whole sample table."""
-    key = (spark.sparkContext.applicationId, sf_dir)
+    key = (spark.sparkContext.applicationId, sf_dir, table_state(spark, sf_dir, "metric_samples"))
     if key not in _STATE:
         checkpoint_dir(spark)
         raw = read_table(spark, sf_dir, "metric_samples")

@@ -24,6 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_state(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Size and time of the last change of some tables, which tell whether results
+    stored earlier are still theirs."""
+    state = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        state.append((files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
+
+
 class Tables:
     """Attribute access to the tables of one folder: ``Tables(spark, d).run_logs``."""
 

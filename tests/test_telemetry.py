@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
 from edgeprof.operators import placement as PL
 from edgeprof.operators import telemetry as TM
+from edgeprof.plans.telemetry import device_inventory_job
+from edgeprof.sources.tables import read_table
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -131,3 +134,12 @@ def test_nested_request_key_does_not_hide_the_own_one(spark):
     rows = spark.createDataFrame([(1, None, body)], "request_id long, received_at timestamp, body string")
     row = parse_requests(rows).first()
     assert (row.conv_layers, row.pool_layers, int(row.total_parameters)) == (2, None, 10**19)
+
+
+def test_changed_table_gives_new_answer(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="run-changed-")
+    nodes = sorted(r.node for r in device_inventory_job(spark, sf_small).collect())
+    samples, name = read_table(spark, sf_small, "metric_samples"), F.col("labels")["char_node_name"]
+    for part, known in ((name == nodes[0], 1), (name != nodes[0], len(nodes))):
+        samples.where(part).write.mode("append").parquet(folder + "/metric_samples.parquet")
+        assert device_inventory_job(spark, folder).count() == known
