@@ -13,6 +13,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -62,7 +63,10 @@ class WordIds(dict):
         return found
 
 
-_WORDS: dict[str, WordIds] = {}
+@cache
+def word_ids(definition: str) -> WordIds:
+    """The words that this Python worker knows, shared by all of its tasks."""
+    return WordIds(definition)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
@@ -78,9 +82,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataF
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if definition.value not in _WORDS:
-            _WORDS[definition.value] = WordIds(definition.value)
-        words = _WORDS[definition.value]
+        words = word_ids(definition.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
