@@ -9,17 +9,21 @@ never the tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken._tiktoken import CoreBPE
 from tokenizers import Tokenizer
 
 from edgeprof.llm.common import map_batches, stored, utf8
@@ -28,38 +32,70 @@ from edgeprof.session import ship_package
 GROUP = 50_000  # pieces packed together
 
 
+END = b"\xff"  # stands for the end of a word; no UTF-8 text holds this byte
+
+
+def byte_pairs(definition: str) -> CoreBPE | None:
+    """The merges of a tokenizer definition for use on the bytes of single words.
+
+    None unless it is a byte-level model that marks word ends and numbers its tokens in
+    the order of its merges; only then does the lowest id tell which pair comes next.
+    """
+    model = json.loads(definition)["model"]
+    suffix, vocabulary = model.get("end_of_word_suffix"), model.get("vocab")
+    merged = [vocabulary["".join(x.split(" ") if isinstance(x, str) else x)] for x in model.get("merges", [])]
+    if not suffix or not merged or any(a >= b for a, b in pairwise(merged)):
+        return None
+    # Byte-level models write printable bytes as themselves and the others from U+0100 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(shown))
+    byte = {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(hidden)}
+    ids = {}
+    for token, number in sorted(vocabulary.items(), key=lambda x: x[1]):
+        bare = token.removesuffix(suffix) or token
+        if not all(x in byte for x in bare):
+            return None
+        ids[bytes(byte[x] for x in bare) + END * (bare != token)] = number
+    return CoreBPE(ids, {}, r"\S+")
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, kept for words seen before.
 
     For tokenizers that drop white space, never join what stands around it, and cut
-    between a letter and a mark. So ``end.`` is looked up as ``end`` and ``.``. ASCII
-    letters stay as they are but for their case, so they go straight to the model.
+    between a letter and a mark. So ``end.`` is looked up as ``end`` and ``.``. Latin
+    letters stay as they are but for their case, so they go straight to the merges.
     """
 
     MOST = 1_000_000
+    LONGEST = 200  # bytes of a word that is merged here, in time that grows with their square
     MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but for the apostrophe
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         self.tokenizer = Tokenizer.from_str(definition)
-        self.named = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model = self.tokenizer.model
-        self.lower = self.tokenizer.normalizer.normalize_str("A") == "a"
+        named = [re.escape(x.content.encode()) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.named = re.compile(b"|".join(named) or b"(?!)")
+        self.pairs = byte_pairs(definition)
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.MOST:
             self.clear()
         bare = word.rstrip(self.MARKS)
-        if len(bare) < len(word) and bare[-1:].isalpha() and not any(x in word for x in self.named):
-            found = self[bare] + self[word[len(bare):]]
-        elif self.lower and word != word.lower() and word.isalpha():
-            found = self[word.lower()]
-        else:
-            text = word.decode()
-            ids = ([x.id for x in self.model.tokenize(text)] if word.isalpha() else
-                   self.tokenizer.encode(text, add_special_tokens=False).ids)
-            found = struct.pack(f"<{len(ids)}I", *ids)
-        self[word] = found
+        if self.pairs and 0 < len(bare) <= self.LONGEST and not self.named.search(word):
+            text = bare.decode()
+            letters = text.lower() if self.lower else text
+            if letters.isalpha() and (text.isascii() or max(text) < "\u0250"):
+                ids = self.pairs.encode_single_piece(letters.encode() + END)
+                found = struct.pack(f"<{len(ids)}I", *ids)
+                if len(bare) < len(word):
+                    found += self[word[len(bare):]]
+                self[word] = found
+                return found
+        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
 
@@ -69,12 +105,13 @@ def word_ids(definition: str) -> WordIds:
     return WordIds(definition)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int,
+             with_ids: bool = True) -> DataFrame:
     """Every document's tokens with ``end_id`` behind them, in pieces of up to ``length``.
 
     Columns: ``doc_id``, ``start`` (tokens before the piece), ``length``, ``doc_tokens``,
-    ``ids`` (little-endian 32-bit integers) and their ``ids_crc32``. A null text counts as
-    empty and has the end token alone. ``tokenizer`` is the path of a definition that the
+    ``ids_crc32`` and, unless turned off, ``ids`` (little-endian 32-bit integers). A null
+    text counts as empty and has the end token alone. ``tokenizer`` is the path of a definition that the
     caller can read; it travels to the workers with the job.
     """
     with open(tokenizer, encoding="utf-8") as file:
@@ -89,15 +126,16 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, length: int) -> DataF
                 ids = b"".join(map(words.__getitem__, text.split())) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
-                    rows.append((doc, at // 4, len(piece) // 4, len(ids) // 4, piece, zlib.crc32(piece)))
-            types = [pa.int64()] * 4 + [pa.binary(), pa.int64()]
-            names = ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"]
-            columns = zip(*rows) if rows else [()] * 6
+                    rows.append((doc, at // 4, len(piece) // 4, len(ids) // 4, zlib.crc32(piece),
+                                 *[piece] * with_ids))
+            columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    names = ["doc_id", "start", "length", "doc_tokens", "ids_crc32"] + ["ids"] * with_ids
+    types = [pa.int64()] * 5 + [pa.binary()] * with_ids
     given = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return map_batches(given, cut, "doc_id long, start long, length long, doc_tokens long, "
-                                   "ids binary, ids_crc32 long")
+    return map_batches(given, cut, "doc_id long, start long, length long, doc_tokens long, ids_crc32 long"
+                       + ", ids binary" * with_ids)
 
 
 class OpenSequences:
@@ -182,5 +220,4 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     are packed like any other.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = tokenize(docs, path, end_id, length)
-    return pack(stored(pieces if with_ids else pieces.drop("ids"), "pieces"), length)
+    return pack(stored(tokenize(docs, path, end_id, length, with_ids), "pieces"), length)
