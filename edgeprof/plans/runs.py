@@ -16,7 +16,7 @@ from edgeprof.operators import runs as R
 from edgeprof.operators import stats
 from edgeprof.plans.sql import duration_sql
 from edgeprof.session import run_folder
-from edgeprof.sources.run_logs import read_written_run_logs, write_run_logs as write_logs
+from edgeprof.sources.run_logs import parse_run_logs, read_written_run_logs, write_run_logs as write_logs
 from edgeprof.sources.tables import read_table
 
 
@@ -307,6 +307,11 @@ m AS (SELECT device_code FROM c WHERE device_code IS NOT NULL GROUP BY device_co
 SELECT run_id, COALESCE(c.device_code, (SELECT device_code FROM m)) AS device_code FROM c"""
 
 
+def read_run_logs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of all collected CSV logs, whose headers differ, in one run table."""
+    return parse_run_logs(read_table(spark, sf_dir, "run_log_files"))
+
+
 def write_run_logs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Appends every run row as CSV per model and device and returns, per
     group, the rows read back from the written files."""

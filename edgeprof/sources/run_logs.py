@@ -9,13 +9,19 @@ column name -- a single read over mixed headers would misalign columns.
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgeprof.operators.runs import union_logs
+from edgeprof.session import ship_package
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -123,3 +129,35 @@ def read_run_logs(spark: SparkSession, folder: str) -> DataFrame:
         groups[tuple(cols)].append(path)
     frames = [_restore_empty(_csv(spark, cols).csv(paths)) for cols, paths in sorted(groups.items())]
     return union_logs(*frames)
+
+
+def parse_run_logs(files: DataFrame, folder: str = "logs") -> DataFrame:
+    """Run rows of collected log files, given as one row per file.
+
+    ``files`` has ``file_id``, ``file_path`` and ``content``. Files directly in ``folder``
+    whose name ends in ``.csv`` are read, each by its own header, in parallel; no such file
+    is an error. ``line_no`` counts a file's rows from 1, without empty lines. Columns that
+    a header lacks, empty cells and values of another type are null; further columns of a
+    file are left out.
+    """
+    logs = files.where(F.col("file_path").startswith(f"{folder}/") & F.col("file_path").endswith(".csv")
+                       & ~F.substring("file_path", len(folder) + 2, 1 << 30).contains("/"))
+    if logs.isEmpty():
+        raise FileNotFoundError(f"no run-log CSV files in {folder}")
+    names = [c for c in RUN_LOG_TYPES if c not in ("run_id", "log_file", "session_id")]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                lines = filter(None, csv.reader(io.StringIO(content, newline="")))
+                header = next(lines, [])
+                cells = (dict(zip(header, line)) for line in lines)
+                yield pd.DataFrame([(file_id, n, *[row.get(c) or None for c in names])
+                                    for n, row in enumerate(cells, 1)], columns=["file_id", "line_no", *names])
+
+    ship_package(files.sparkSession)
+    text = (logs.where("content IS NOT NULL").select(F.col("file_id").cast("string"), "content")
+            .mapInPandas(parse, "file_id string, line_no long, " + ", ".join(f"{c} string" for c in names)))
+    return text.select(F.col("file_id").cast("long").alias("file_id"), "line_no",
+                       *[F.col(c).try_cast(RUN_LOG_TYPES[c]).alias(c) for c in names])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from edgeprof.operators import runs as R
 from edgeprof.operators.stats import counted_quantiles, describe_column, ranked_quantiles
-from edgeprof.sources.run_logs import read_run_logs, read_written_run_logs, write_run_logs
+from edgeprof.sources.run_logs import parse_run_logs, read_run_logs, read_written_run_logs, write_run_logs
 from edgeprof.sources.tables import read_table
 
 
@@ -91,3 +92,18 @@ def test_assembled_runs_keep_those_without_a_device(spark):
     catalog = spark.createDataFrame([("m", 3)], "model_name string, conv_layers int")
     found = {(r.device, r.load, r.took, r.conv_layers) for r in assemble_runs(samples, timings, catalog).collect()}
     assert found == {(None, 0.5, "0:00:01", 3), ("jetson", 0.7, "0:00:02", 3)}
+
+
+def test_collected_logs_are_read_by_their_own_headers(spark):
+    # Made-up logs with two layouts, a quoted name, an empty line, a bad number and files to leave out.
+    files = [(1, "logs/a.csv", 'device,model_name,conv_layers\r\n jetson,"a, ""b""",3\r\n\r\n,c,many\r\n'),
+             (2, "logs/b.csv", "conv_layers,start_timestamp,other,device\n4,2026-01-02 03:04:05.000006,x,pi"),
+             (3, "logs/b.CSV", "device\npi\n"), (4, "logs/old/c.csv", "device\npi\n"), (5, "c.csv", "device\npi\n"),
+             (6, "logs/d.csv", ""), (7, "logs/e.csv", None), (8, "logs/f.csv", "device\n"), (9, None, "device\npi\n")]
+    frame = spark.createDataFrame(files, "file_id long, file_path string, content string")
+    rows = parse_run_logs(frame).orderBy("file_id", "line_no").collect()
+    assert [(r.file_id, r.line_no, r.model_name, r.device, r.conv_layers) for r in rows] == [
+        (1, 1, 'a, "b"', " jetson", 3), (1, 2, "c", None, None), (2, 1, None, "pi", 4)]
+    assert rows[2].start_timestamp == datetime(2026, 1, 2, 3, 4, 5, 6) and rows[0].start_timestamp is None
+    with pytest.raises(FileNotFoundError):
+        parse_run_logs(frame.where("file_id IN (3, 4, 5, 9)"))
