@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 import pytest
@@ -56,3 +57,36 @@ def test_fit_beats_mean_and_survives_save(spark, sf_small):
     names = FE.encoded_feature_names(model)
     imp = L.feature_importance(path, model, spark).collect()
     assert all(r.feature in names or r.feature.startswith("Unknown_") for r in imp)
+
+
+def test_histogram_closes_the_last_bin_and_keeps_empty_ones(spark):
+    pairs = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 4.0, 0.0), (4, 3.5, 0.0)],
+                                  "run_id long, actual double, predicted double")
+    bins = L.error_histogram(L.residuals(pairs), measures=("residual", "sq_error"), bins=4).collect()
+    found = {(r.measure, r.bin): (r.lower, r.upper, r["count"]) for r in bins}
+    assert [found["residual", b] for b in (1, 2, 3, 4)] == [(0, 1, 1), (1, 2, 1), (2, 3, 0), (3, 4, 2)]
+    assert [found["sq_error", b][2] for b in (1, 2, 3, 4)] == [2, 0, 0, 2]
+
+
+def test_density_of_two_points(spark):
+    curve = L.error_density(spark.createDataFrame([(-1.0,), (1.0,)], "residual double"), points=101).orderBy("point").collect()
+    width = math.sqrt(2) * 2 ** -0.2
+    assert curve[0].x == pytest.approx(-1 - 3 * width) and curve[-1].x == pytest.approx(1 + 3 * width)
+    assert curve[50].density == pytest.approx(math.exp(-0.5 / width ** 2) / (width * math.sqrt(2 * math.pi)))
+    assert sum(r.density for r in curve) * (curve[1].x - curve[0].x) == pytest.approx(1, abs=0.01)
+
+
+def test_best_fold_is_the_earliest_of_equals(spark):
+    metrics = spark.createDataFrame([(3, 0.5), (2, 0.5), (1, 0.9)], "fold int, mae double")
+    assert tuple(L.best_fold(metrics).first()) == (2, 0.5)
+    assert [r.fold for r in L.mark_best(metrics).where("is_best").collect()] == [2]
+
+
+def test_cross_validation_predicts_every_run_once(spark, sf_small):
+    rows = prepare_training_set(read_table(spark, sf_small, "run_logs")).persist()
+    cv = L.cross_validate(rows, k=2, gbt_params={"maxIter": 2, "maxDepth": 2})
+    done = L.finish_cross_validation(cv, cv.predictions.persist())
+    ids = [r.run_id for r in done.predictions.select("run_id").collect()]
+    assert sorted(ids) == sorted(r.run_id for r in rows.select("run_id").collect())
+    errors = {r.fold: r.mae for r in done.metrics.collect()}
+    assert set(errors) == {1, 2} and done.best_fold == min(errors, key=errors.get)
