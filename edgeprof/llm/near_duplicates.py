@@ -12,7 +12,12 @@ The steps, each a Spark job over all documents:
 3. Pairs whose signatures as a whole agree too rarely are dropped. The rest are
    confirmed on the full shingle sets; first one pair for each class, and then those
    whose classes are still apart, for the others can't change the groups.
-4. Confirmed links make groups; the smallest id of a group stays.
+4. In a crowded region a class has more likely partners than neighbours. The classes
+   of such regions are compared by their rarest shingles: two sets that are alike
+   enough have one in common there. First each class meets the one with most links
+   among those that share a shingle with it, as versions of one text often resemble
+   only their original; then all pairs that are still apart are compared.
+5. Confirmed links make groups; the smallest id of a group stays.
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ DEPTH = 2 * OWN    # values by which it sorts: its own, then those of the next t
 LEAST_PREFIX = 2   # neighbours must agree in so many first values
 NEIGHBOURS = 3     # candidates on either side
 HEAD_PREFIXES = (2, 4)  # in regions of such prefixes, the smallest id is a candidate for all
+CROWDED_PREFIX = 4  # a region is crowded if more classes than neighbours agree in so many values
+BUCKETS = 1 << 20  # counts of shingles by hash, to tell rare ones from frequent ones
 MOST_BROADCAST_IDS = 4_000_000
 AT_ONCE = 1 << 16  # shingles hashed at a time, so that long texts need no more memory
 
@@ -109,7 +116,8 @@ def sketch(docs: DataFrame, shingle: int) -> DataFrame:
 
 def standing_together(tree: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray,
                       percent: int) -> np.ndarray:
-    """Candidate pairs (two rows of ids) among sorted rows of trees.
+    """Candidate pairs (two rows of ids) among sorted rows of trees; a class of a crowded
+    region is also paired with itself.
 
     Pairs are near neighbours, and every document with the smallest id of its region:
     versions of one text often resemble the first more than each other. The sizes of the
@@ -130,11 +138,16 @@ def standing_together(tree: np.ndarray, key: np.ndarray, doc: np.ndarray, size:
     one, two = np.concatenate(found, axis=1)
     fits = 100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])
     pairs = np.stack([doc[one[fits]], doc[two[fits]]])
-    return np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], axis=0), axis=1)
+    crowd = ((tree[NEIGHBOURS:] == tree[:-NEIGHBOURS])
+             & (key[NEIGHBOURS:, :CROWDED_PREFIX] == key[:-NEIGHBOURS, :CROWDED_PREFIX]).all(axis=1))
+    crowd = np.concatenate([doc[NEIGHBOURS:][crowd], doc[:-NEIGHBOURS][crowd]])
+    pairs = np.concatenate([pairs[:, pairs[0] != pairs[1]], np.stack([crowd, crowd])], axis=1)
+    return np.unique(np.sort(pairs, axis=0), axis=1)
 
 
 def tree_candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` < ``b`` of classes that stand together in some tree.
+    """Candidate pairs ``a`` < ``b`` of classes that stand together in some tree, and
+    ``a`` = ``b`` for classes of crowded regions.
 
     Trees are sorted across partitions, so a crowded region spans many tasks.
     """
@@ -202,6 +215,79 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     return map_batches(both, check, "a long, b long")
 
 
+def rarest_shingles(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``token``, ``doc_id``, ``n`` (size of the set) and ``at`` (place of the token) for the
+    rarest shingles of every set, as many as it takes for sets alike enough to share one.
+
+    Any order of the shingles that is the same for all sets finds all pairs; the counts
+    behind it only keep frequent shingles out.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch.column(1):
+                np.add.at(total, shingle_set(text.as_py(), shingle) % np.uint64(BUCKETS), 1)
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
+
+    given = texts.select("doc_id", "text")
+    counted = map_batches(given, count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[np.asarray(counted["bucket"])] = np.asarray(counted["n"])
+    known = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part, tokens, sizes = batch.slice(start, 256), [np.empty(0, np.uint64)], []
+                for text in part.column(1):
+                    own = shingle_set(text.as_py(), shingle)
+                    order = np.argsort(known.value[own % np.uint64(BUCKETS)], kind="stable")
+                    tokens.append(own[order[:len(own) + percent * -len(own) // 100 + 1]])
+                    sizes.append(len(own))
+                held = [len(t) for t in tokens[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(tokens).view(np.int64)),
+                     pa.array(np.repeat(np.asarray(part.column(0)), held)), pa.array(np.repeat(sizes, held)),
+                     pa.array(np.concatenate([np.arange(k) for k in held]))], names=["token", "doc_id", "n", "at"])
+
+    return map_batches(given, first, "token long, doc_id long, n long, at long")
+
+
+def still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose ends are in different groups."""
+    of_a, of_b = (groups.toDF(name, f"of_{name}") for name in "ab")
+    return (pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+            .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
+
+
+def crowded_groups(groups: DataFrame, links: DataFrame, classes: DataFrame, texts: DataFrame,
+                   shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """``groups`` after ``links`` and each class of ``texts`` meeting those with most links,
+    and the links that these groups lack to join all that are alike enough."""
+    tokens = stored(rarest_shingles(texts, shingle, percent), "rarest-shingles")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("degree"))
+    rank = F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), (-F.col("doc_id")).alias("id"))
+    heads = (tokens.join(degrees, "doc_id", "left").groupBy("token")
+             .agg(F.max(rank).alias("most"), F.count("*").alias("held"))
+             .where("held > 1").select("token", (-F.col("most.id")).alias("head")))
+    met = (tokens.join(heads, "token").where("doc_id <> head")
+           .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct())
+    near = likely(still_apart(met, groups), classes, percent)
+    groups = components(groups.toDF("a", "b").union(links).union(confirmed(near, texts, shingle, percent)))
+
+    placed = (tokens.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = stored(placed.join(split.select("token"), "token", "left_semi"), "split-shingles")
+    # From the first shingle that two sets share, both must be long enough for the similarity.
+    pairs = (placed.alias("x").join(placed.alias("y"), "token")
+             .where("x.doc_id < y.doc_id AND x.component <> y.component")
+             .where(f"{100 + percent} * least(x.n - x.at, y.n - y.at) >= {percent} * (x.n + y.n)")
+             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    return groups, confirmed(likely(pairs, classes, percent), texts, shingle, percent)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -216,24 +302,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     first = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
     classes = (known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .dropDuplicates(["doc_id"]))
-    candidates = stored(likely(tree_candidates(classes, percent), classes, percent), "candidates")
-    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted-ids")
+    together = stored(tree_candidates(classes, percent), "standing-together")
+    candidates = stored(likely(together.where("a < b"), classes, percent), "candidates")
+    crowded = together.where("a = b").select(F.col("a").alias("doc_id"), F.lit(True).alias("crowded"))
+    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id"), F.lit(False).alias("crowded"))
+                    .union(crowded).groupBy("doc_id").agg(F.max("crowded").alias("crowded")), "wanted-ids")
     if wanted.count() <= MOST_BROADCAST_IDS:  # beyond it, texts are shuffled behind Spark's own filter
         wanted = F.broadcast(wanted)
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-                   .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+                   .join(wanted, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
 
     one_each = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(confirmed(one_each, texts, shingle, percent), "links")
     groups = components(links)
-    of_a, of_b = (groups.toDF(name, f"of_{name}") for name in "ab")
-    apart = (candidates.join(one_each, ["a", "b"], "left_anti")
-             .join(of_a, "a", "left").join(of_b, "b", "left")
-             .where("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b"))
+    apart = still_apart(candidates.join(one_each, ["a", "b"], "left_anti"), groups)
+    links = stored(links.union(confirmed(apart, texts, shingle, percent)), "links")
+    groups, more = crowded_groups(groups, links, classes, texts.where("crowded"), shingle, percent)
     # Ids that share a set or a link; a repeated id may have several sets.
     copies = known.join(first, "set_id").where("doc_id <> first").select(
         F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    groups = components(links.union(confirmed(apart, texts, shingle, percent)).union(copies))
+    groups = components(groups.toDF("a", "b").union(more).union(copies))
     return (sketched.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
