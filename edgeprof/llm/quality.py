@@ -1,21 +1,23 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Every document gets counts (words, symbols, repeated lines and phrases). Two
-fixed rules reject documents that are too short or mostly repetition. Further
-rules reject when a signal, such as the share of capital letters, reaches a
-cutoff. The cutoffs are chosen on labelled documents, separately for every
-stratum (language), so that with confidence ``1 - error`` at most ``max_loss`` of a
-stratum's good documents are rejected:
-
+fixed rules reject documents that are too short or mostly repetition. One further
+rule rejects when a score, a weighted mean of signals such as the share of capital
+letters, reaches a cutoff. Weights and cutoff are chosen on labelled documents,
+separately for every stratum (language), so that with confidence ``1 - error`` at most
+``max_loss`` of a stratum's good documents are rejected:
+
+* Weights come from the poor documents and a small part of the good ones. The other
+  good ones test the cutoff, so the score does not depend on them.
 * A cutoff passes when an exact binomial test rules out that it loses more than
-  the rule's part of ``max_loss``.
-* Cutoffs of one rule are tested from the mildest to the strictest, and testing
-  stops at the first that fails, so the tests of one rule share one error level.
-* The levels of all rules and strata add up to ``error`` (Bonferroni).
+  ``max_loss``.
+* Cutoffs are tested from the mildest to the strictest, and testing stops at the first
+  that fails, so the tests of one stratum share one error level.
+* The levels of all strata add up to ``error`` (Bonferroni).
 
 Among the cutoffs that passed, the one is used that rejects most poor documents
 over good ones. A stratum with too few labels gets no cutoff and keeps its
-documents.
+documents; with four strata, about 250 good ones are enough.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeprof.llm.common import map_batches, stored, utf8
@@ -51,6 +53,8 @@ SIGNALS = {
     "repeated_words": "n_repeat_words / n_words",
 }
 LEVELS = 1000
+WEIGHING = 8      # one in so many good documents helps to choose the weights
+LEAST_SPREAD = 10  # thousandths by which any signal may vary among good documents
 MAX_BROADCAST_STRATA = 10_000
 
 
@@ -133,9 +137,9 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def pick_cutoff(good: np.ndarray, poor: np.ndarray, max_loss: float, error: float) -> int | None:
-    """The cutoff of one rule in one stratum; None if no cutoff is safe or useful.
+    """The cutoff of one stratum; None if no cutoff is safe or useful.
 
-    ``good`` and ``poor`` count the labelled documents per level of the signal.
+    ``good`` and ``poor`` count the labelled documents per level of the score.
     """
     n, lost, caught, best, chosen = int(good.sum()), 0, 0, 0, None
     for level in range(len(good) - 1, 0, -1):
@@ -151,39 +155,53 @@ def pick_cutoff(good: np.ndarray, poor: np.ndarray, max_loss: float, error: floa
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_loss: float = 0.02,
                 error: float = 0.05) -> tuple[DataFrame, int]:
-    """Cutoffs per stratum (columns named like ``SIGNALS``) and the number of strata.
+    """Weights (columns named like ``SIGNALS``) and ``cutoff`` per stratum, and the number of strata.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor). Rows with a null in
     either are left out; a document labelled twice counts once, as poor if any
-    label says so. All labelled documents that pass the fixed rules are used, as
-    counts per level.
+    label says so. All labelled documents that pass the fixed rules are used.
     """
     marks = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
              .groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    levels = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("signal"), signal(name).alias("level")) for name in SIGNALS]))
-    histogram = stored(
+    labelled = stored(
         measured.where(~base_failed()).join(marks, "doc_id")
-        .select("stratum", "quality", levels.alias("at"))
-        .groupBy("stratum", "at.signal", "at.level")
-        .agg(F.sum(F.when(F.col("quality") > 0, 1).otherwise(0)).alias("good"),
-             F.sum(F.when(F.col("quality") > 0, 0).otherwise(1)).alias("poor")),
-        "quality-levels")
-    strata = histogram.select("stratum").distinct().count()
-    tests = max(1, strata) * len(SIGNALS)
+        .select("stratum", (F.col("quality") > 0).alias("good"),
+                (F.pmod(F.xxhash64("doc_id"), F.lit(WEIGHING)) == 0).alias("weighs"),
+                *[signal(name).alias(name) for name in SIGNALS]), "quality-labels")
+
+    def weight(name: str) -> Column:
+        """How far poor documents lie above good ones, by the spread of the good ones."""
+        good = F.when(F.col("good") & F.col("weighs"), F.col(name))
+        above = F.avg(F.when(~F.col("good"), F.col(name))) - F.avg(good)
+        return F.when(above > 0, above / (F.var_pop(good) + LEAST_SPREAD ** 2)).otherwise(0.0)
+
+    whole = sum((F.col(name) for name in SIGNALS), F.lit(0.0))
+    weights = stored(labelled.groupBy("stratum").agg(*[weight(name).alias(name) for name in SIGNALS])
+                     .select("stratum", *[F.when(whole > 0, F.col(name) / whole).otherwise(0.0).alias(name)
+                                          for name in SIGNALS]), "quality-weights")
+    strata = weights.count()
+    of = weights.select(F.col("stratum").alias("of"), F.struct(*SIGNALS).alias("weights"))
+    histogram = (
+        labelled.where("NOT (good AND weighs)")
+        .join(F.broadcast(of) if strata <= MAX_BROADCAST_STRATA else of, F.col("stratum").eqNullSafe(F.col("of")))
+        .select("stratum", "good", score({name: F.col(name) for name in SIGNALS}).alias("level"))
+        .groupBy("stratum", "level")
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor")))
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        found: dict = {"stratum": [rows["stratum"].iloc[0]]}
-        for name in SIGNALS:
-            own = rows[rows["signal"] == name]
-            good, poor = (np.bincount(own["level"], own[c], LEVELS + 1) for c in ("good", "poor"))
-            found[name] = pd.array([pick_cutoff(good, poor, max_loss / len(SIGNALS), error / tests)],
-                                   "Int64")
-        return pd.DataFrame(found)
-
-    schema = "stratum string, " + ", ".join(f"{name} long" for name in SIGNALS)
+        good, poor = (np.bincount(rows["level"], rows[c], LEVELS + 1) for c in ("good", "poor"))
+        return pd.DataFrame({"of": [rows["stratum"].iloc[0]], "cutoff": pd.array(
+            [pick_cutoff(good, poor, max_loss, error / strata)], "Int64")})
+
     ship_package(measured.sparkSession)
-    return histogram.groupBy("stratum").applyInPandas(choose, schema), strata
+    cutoffs = histogram.groupBy("stratum").applyInPandas(choose, "of string, cutoff long")
+    return (weights.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
+            .select("stratum", *SIGNALS, "cutoff"), strata)
+
+
+def score(signals: dict[str, Column]) -> Column:
+    """The mean of the signals by the struct ``weights``, as a whole number of thousandths."""
+    return F.floor(sum((F.col(f"weights.{name}") * of for name, of in signals.items()), F.lit(0.0))).cast("int")
 
 
 def signal(name: str) -> F.Column:
@@ -201,12 +219,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_loss: f
     """
     measured = stored(measure(docs, stratum), "quality-counts")
     cutoffs, strata = fit_cutoffs(measured, labels, max_loss, error)
-    cutoffs = cutoffs.select(F.col("stratum").alias("of"), F.struct(*SIGNALS).alias("cutoff"))
+    cutoffs = cutoffs.select(F.col("stratum").alias("of"), F.struct(*SIGNALS).alias("weights"), "cutoff")
     if strata <= MAX_BROADCAST_STRATA:
         cutoffs = F.broadcast(cutoffs)
-    reached = F.lit(False)
-    for name in SIGNALS:
-        reached |= F.coalesce(signal(name) >= F.col(f"cutoff.{name}"), F.lit(False))
+    reached = F.coalesce(score({name: signal(name) for name in SIGNALS}) >= F.col("cutoff"), F.lit(False))
     return (measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "stratum", *COUNTS, base_failed().alias("base_failed"),
                     (~(base_failed() | reached)).alias("kept")))
