@@ -144,7 +144,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 mine = order[cuts[k]:cuts[k + 1]]
                 who, at = np.unique(place[mine], return_inverse=True)
                 out.append((int(k), rows[who].tobytes(), pairs[mine].tobytes(), at.astype("u2").tobytes(),
-                            np.minimum(own[mine], 65535).astype("u2").tobytes()))
+                            own[mine].astype("u4").tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5,
                                                 [pa.int64()] + [pa.binary()] * 4)],
@@ -158,7 +158,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             place.append(np.frombuffer(at, "u2").astype(np.int64) + base)
             base += len(rows[-1])
         pairs = np.concatenate([np.frombuffer(x, np.uint32) for x in held["pairs"]])
-        own = np.concatenate([np.frombuffer(x, "u2") for x in held["own"]]).astype(np.int64)
+        own = np.concatenate([np.frombuffer(x, "u4") for x in held["own"]]).astype(np.int64)
         table, at = np.unique(pairs, return_inverse=True)
         total = np.bincount(at, own, len(table))[at]
         score = np.bincount(np.concatenate(place), own * pair_scores(pairs, own, total, words), base)
