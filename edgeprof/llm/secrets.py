@@ -33,7 +33,10 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?", 0, 0),
+    # Up to the END line; without one, header lines and what follows them up to a hyphen.
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+         r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+         r"|\s*+(?:[A-Za-z][A-Za-z-]*+:[^\n]*+\n)*+[^-]*+)", 0, 0),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 0),
 )
 
