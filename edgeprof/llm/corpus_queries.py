@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeprof.llm.alignment import alignment_quality
 from edgeprof.llm.common import read
+from edgeprof.llm.line_quality import classify
 from edgeprof.llm.mixing import mix_sources
 from edgeprof.llm.near_duplicates import near_duplicates
 from edgeprof.llm.packing import pack_documents
 from edgeprof.llm.quality import judge
 from edgeprof.llm.secrets import scan_documents
+from edgeprof.llm.spelling import spelling_variants
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +57,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge(read(spark, folder, "documents"), read(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept")
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely spelling of each word, after about one word in 97 has lost a letter.
+
+    The lost letters stand for misspellings, whose right forms are known.
+    """
+    return spelling_variants(read(spark, folder, "documents"), slip_every=97)
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer line up in each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return alignment_quality(read(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                             os.path.join(tokenizers, "piece_bpe_32k.model"))
+
+
+def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by its lines, learned from four fifths of the labels."""
+    return classify(read(spark, folder, "documents"), read(spark, folder, "labels"))
