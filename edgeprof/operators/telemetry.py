@@ -42,8 +42,8 @@ def series_key(labels: str = "labels") -> Column:
     return F.array_sort(F.map_entries(F.col(labels)))
 
 
-def window_start(ts: str = "ts", width: str = WINDOW) -> Column:
-    return F.window(F.col(ts), width).start
+def window_start(ts: str | Column = "ts", width: str = WINDOW) -> Column:
+    return F.window(F.col(ts) if isinstance(ts, str) else ts, width).start
 
 
 def counter_rate(parsed: DataFrame, metric: str = CPU_METRIC, width: str = WINDOW) -> DataFrame:

@@ -8,7 +8,7 @@ response text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeprof.functions.numbers import finite_double
@@ -35,3 +35,32 @@ def flatten_responses(responses: DataFrame, text: str = "value") -> DataFrame:
 def read_metric_responses(spark: SparkSession, path: str) -> DataFrame:
     """Sample rows of every response document (one per line) under ``path``."""
     return flatten_responses(spark.read.text(path))
+
+
+def response_samples(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per element of ``data.result`` of every answered monitoring query.
+
+    ``responses`` has ``response_id``, ``query``, ``status_code`` and ``body``; columns named
+    in ``keep`` pass through. Answers with another status than 200, without a complete JSON
+    body or without a list there give no rows. ``position`` counts from 0 and ``labels`` is
+    the element's label map. ``ts`` (to the millisecond) and ``value`` come from its pair of
+    Unix seconds and text; both are null without such a pair, and the value is also null if
+    it is no finite number.
+    """
+    # Anything behind the document makes a body as incomplete as anything missing from it.
+    whole = F.when(F.col("status_code") == 200, F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    elements = (responses.select("response_id", "query", *keep,
+                                 F.try_variant_get(whole, "$[0].data.result", "array<variant>").alias("elements"))
+                .select("response_id", "query", *keep, F.posexplode("elements").alias("position", "element")))
+
+    def part(path: str, kind: str) -> Column:
+        return F.try_variant_get("element", path, kind)
+
+    pair = F.coalesce(F.size(part("$.value", "array<variant>")) == 2, F.lit(False))
+    seconds = F.when(pair, part("$.value[0]", "double"))
+    known = seconds.isNotNull() & (F.abs(seconds) < 1e11)  # a time that a timestamp can hold
+    labels = F.coalesce(part("$.metric", "map<string,string>"), F.create_map().cast("map<string,string>"))
+    return elements.select(
+        "response_id", "position", "query", labels.alias("labels"), *keep,
+        F.when(known, F.timestamp_millis(F.round(seconds * 1000).cast("long"))).alias("ts"),
+        F.when(known, finite_double(part("$.value[1]", "string"))).alias("value"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = (
     "run_logs", "eval_logs", "device_manifest", "model_catalog", "model_files",
     "graph_nodes", "graph_weights", "graph_io", "metric_samples", "gpu_samples",
-    "placement_requests", "images",
+    "placement_requests", "images", "run_log_files", "metric_responses", "model_uploads", "trial_logs",
 )
 
 

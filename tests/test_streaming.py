@@ -1,33 +1,143 @@
-"""The streamed device state equals the batch result and survives restarts."""
+"""Streams equal their batch results, however the input is cut, and survive restarts."""
 
 from __future__ import annotations
 
 import tempfile
 
-from compare import rows_of_spark
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from compare import assert_same, rows_of_spark
+from conftest import duckdb_views
+from edgeprof.functions.durations import utc_hour
+from edgeprof.operators import features as FE
+from edgeprof.operators import runs as R
 from edgeprof.operators import telemetry as TM
+from edgeprof.plans import streams
 from edgeprof.sources.tables import read_table
+from edgeprof.streaming import device_state, late_samples
 from edgeprof.streaming.device_state import stream_device_state
+from edgeprof.streaming.late_samples import stream_late_samples
+from edgeprof.streaming.placements import stream_placements
+
+
+def new_folder() -> str:
+    return tempfile.mkdtemp(prefix="run-stream-")
 
 
-def test_stream_equals_batch_and_restarts(spark, sf_small):
-    out = tempfile.mkdtemp(prefix="run-stream-") + "/state"
-    first = rows_of_spark(stream_device_state(spark, sf_small, out))
-    again = rows_of_spark(stream_device_state(spark, sf_small, out))
-    parsed = TM.parse_samples(read_table(spark, sf_small, "metric_samples"))
+def add_file(rows, folder: str, table: str) -> None:
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+
+
+def batch_state(spark, folder):
+    parsed = TM.parse_samples(read_table(spark, folder, "metric_samples"))
     cpu, disk = TM.cpu_usage(TM.counter_rate(parsed)), TM.disk_usage(parsed)
-    batch = rows_of_spark(cpu.join(disk, ["instance", "window_start"], "full")
-                          .select("instance", "window_start", "cpu_pct", "disk_pct"))
-    assert first == batch and again == first
+    return rows_of_spark(cpu.join(disk, ["instance", "window_start"], "full")
+                         .select("instance", "window_start", "cpu_pct", "disk_pct"))
+
+
+def quarters(samples):
+    """The samples in four parts by time, the oldest first."""
+    at = F.unix_seconds("ts")
+    bounds = samples.agg(F.percentile_approx(at, [0.25, 0.5, 0.75]).alias("q")).first().q
+    return [samples.where((at >= low) & (at < high)) for low, high in zip([0, *bounds], [*bounds, 2**40])]
+
+
+def test_windows_close_once_and_a_second_session_goes_on(spark, sf_small):
+    folder, out = new_folder(), new_folder() + "/state"
+    parts = quarters(read_table(spark, sf_small, "metric_samples"))
+    for part in parts[:2]:
+        add_file(part, folder, "metric_samples")
+    stream_device_state(spark, folder, out)
+    early = {(r.instance, r.window_start) for r in spark.read.parquet(out + "/closed").collect()}
+    for part in parts[2:]:
+        add_file(part, folder, "metric_samples")
+    state = rows_of_spark(stream_device_state(spark.newSession(), folder, out))
+    assert state == batch_state(spark, sf_small)
+    closed = [(r.instance, r.window_start) for r in spark.read.parquet(out + "/closed").collect()]
+    assert early and early < set(closed) and len(closed) == len(set(closed))
+    assert rows_of_spark(stream_device_state(spark, folder, out)) == state
+
+
+def test_late_samples_revise_closed_windows(spark, sf_small):
+    folder, out = new_folder(), new_folder() + "/state"
+    for part in reversed(quarters(read_table(spark, sf_small, "metric_samples"))):
+        add_file(part, folder, "metric_samples")
+        state = rows_of_spark(stream_device_state(spark, folder, out))
+    assert state == batch_state(spark, sf_small)
+    assert spark.read.parquet(out + "/revised").count()
+
+
+def test_a_batch_that_failed_halfway_is_finished(spark, sf_small, monkeypatch):
+    folder, out = new_folder(), new_folder() + "/state"
+    older, *newer = quarters(read_table(spark, sf_small, "metric_samples"))
+    add_file(older, folder, "metric_samples")
+    stream_device_state(spark, folder, out)
+    add_file(newer[0].unionByName(newer[1]).unionByName(newer[2]), folder, "metric_samples")
+
+    def stop_before_progress(df, target, batch_id, *partition_by):
+        if target.endswith("/progress"):
+            raise RuntimeError("stopped")
+        write(df, target, batch_id, *partition_by)
+
+    write = device_state.write_batch_once
+    with monkeypatch.context() as patched:
+        patched.setattr(device_state, "write_batch_once", stop_before_progress)
+        with pytest.raises(StreamingQueryException):
+            stream_device_state(spark, folder, out)
+    assert rows_of_spark(stream_device_state(spark, folder, out)) == batch_state(spark, sf_small)
+    closed = spark.read.parquet(out + "/closed").select("instance", "window_start")
+    assert closed.count() == closed.distinct().count()
+
+
+def test_late_samples_equal_sql(spark, sf_small):
+    assert_same(streams.stream_late_samples_job(spark, sf_small, new_folder()), duckdb_views(sf_small),
+                streams.STREAM_LATE_SAMPLES_SQL)
+
+
+def answer(key, received, seconds, node="n1", query="cpu_usage_query"):
+    body = f'{{"data": {{"result": [{{"metric": {{"instance": "{node}"}}, "value": [{seconds}, "1"]}}]}}}}'
+    return key, received, query, 200, body
+
+
+def test_late_samples_for_any_batches(spark):
+    # Made-up answers: two received at one moment, across the border of two batches.
+    rows = [answer(1, 1000, 10_000), answer(2, 2000, 9_300), answer(3, 2000, 20_000), answer(4, 2000, 9_401),
+            answer(5, 2000, 9_399), answer(6, 3000, 19_400), answer(7, 4000, 19_399, "n2"), answer(8, 5000, 19_399.999)]
+    late = {2, 5, 7, 8}
+    table = spark.createDataFrame(rows, "response_id long, at long, query string, status_code int, body string")
+    table = table.withColumn("received_at", F.timestamp_seconds("at")).select(
+        "response_id", "received_at", "query", "status_code", "body")
+    seconds = {1: 10_000, 2: 9_300, 3: 20_000, 4: 9_401, 5: 9_399, 6: 19_400, 7: 19_399, 8: 19_399.999}
+    want = {}
+    for key, at in seconds.items():
+        place = ("n2" if key == 7 else "n1", int(at // 3600))
+        total, dropped = want.get(place, (0, 0))
+        want[place] = total + 1, dropped + (key in late)
+    for cuts in ([8], [3, 8], [1, 2, 3, 4, 5, 6, 7, 8]):
+        folder, out = new_folder(), new_folder() + "/late"
+        for low, high in zip([0, *cuts], cuts):
+            add_file(table.where(F.col("response_id").between(low + 1, high)), folder, "metric_responses")
+            found = stream_late_samples(spark.newSession(), folder, out)
+        assert {(r.node, r.h): (r.batch_samples, r.late_samples) for r in
+                found.withColumn("h", (F.unix_seconds(utc_hour("hour")) / 3600).cast("int")).collect()} == want
+    add_file(table.where("response_id = 1"), folder, "metric_responses")
+    with pytest.raises(StreamingQueryException, match="received before"):
+        stream_late_samples(spark, folder, out)
 
 
-def test_late_files_count(spark, sf_small):
-    """Four files, the newest samples first, give the state of one file."""
-    folder = tempfile.mkdtemp(prefix="run-stream-")
+def test_placements_go_on_after_a_stop(spark, sf_small):
+    """Half of the requests, then the rest in a new session: each is placed once."""
+    folder, out = new_folder(), new_folder() + "/placements"
+    requests = read_table(spark, sf_small, "placement_requests")
     samples = read_table(spark, sf_small, "metric_samples")
-    bounds = samples.selectExpr("percentile_approx(unix_seconds(ts), array(0.25, 0.5, 0.75)) AS q").first().q
-    for low, high in zip([*bounds[::-1], 0], [2**40, *bounds[::-1]]):
-        part = samples.where(f"unix_seconds(ts) >= {low} AND unix_seconds(ts) < {high}")
-        part.coalesce(1).write.mode("append").parquet(folder + "/metric_samples.parquet")
-    split = rows_of_spark(stream_device_state(spark, folder, folder + "/a"))
-    assert split == rows_of_spark(stream_device_state(spark, sf_small, folder + "/b"))
+    inventory, state = TM.device_inventory(samples), stream_device_state(spark, sf_small, new_folder() + "/state")
+    predictor = FE.fit_latency_model(R.prepare_training_set(read_table(spark, sf_small, "run_logs")), {"maxIter": 2})
+    half = requests.agg(F.expr("percentile_approx(request_id, 0.5)")).first()[0]
+    for part in (requests.where(F.col("request_id") <= half), requests.where(F.col("request_id") > half)):
+        add_file(part, folder, "placement_requests")
+        placed = stream_placements(spark.newSession(), folder, inventory, state, predictor, out)
+    whole = stream_placements(spark, sf_small, inventory, state, predictor, new_folder() + "/placements")
+    assert rows_of_spark(placed) == rows_of_spark(whole)
+    assert placed.count() == requests.count() == placed.select("request_id").distinct().count()
