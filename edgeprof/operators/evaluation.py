@@ -154,6 +154,25 @@ def decisions(winners: DataFrame, numbers: DataFrame, manifest: DataFrame,
                     F.col("was_fastest").alias("random_was_fastest")))
 
 
+def placement_regret(scored: DataFrame) -> DataFrame:
+    """Per model, the seconds lost by running on the device with the least prediction.
+
+    ``scored`` has one row for each aligned run and device. ``fastest_s``, ``mean_s`` and
+    ``chosen_s`` add up the least, the mean and the chosen device's seconds of every run;
+    ``best_device`` is the one that would have been fastest for all runs of the model
+    together. Ties go to the lower ordinal."""
+    runs = (scored.groupBy("model_name", "run_idx")
+            .agg(F.min("seconds").alias("fastest"), F.avg("seconds").alias("mean"),
+                 F.min_by("seconds", F.struct("prediction", "device_ord")).alias("chosen"))
+            .groupBy("model_name").agg(F.count(F.lit(1)).alias("runs"), *[
+                F.sum(c).alias(f"{c}_s") for c in ("fastest", "mean", "chosen")]))
+    best = (scored.groupBy("model_name", "device_ord", "device_label").agg(F.sum("seconds").alias("total"))
+            .groupBy("model_name").agg(F.min(F.struct("total", "device_ord", "device_label")).alias("best")))
+    return runs.join(best, "model_name").select(
+        "model_name", "runs", "fastest_s", "mean_s", "chosen_s", (F.col("chosen_s") - F.col("fastest_s")).alias("regret_s"),
+        F.col("best.device_label").alias("best_device"), F.col("best.total").alias("best_device_s"))
+
+
 def placement_accuracy(decisions_df: DataFrame, n_devices: int) -> DataFrame:
     """Runs, hits and percentages for predictor and random pick, and the
     expected random percentage ``100 / devices``."""

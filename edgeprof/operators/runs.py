@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from edgeprof.functions.devices import KNOWN_DEVICES, encode_device, normalize_device
 from edgeprof.functions.durations import duration_seconds
 from edgeprof.functions.numbers import integer_text
+from edgeprof.operators.stats import group_quantiles
 
 # The ten predictor features, in the order training, serving and backtest
 # all use.
@@ -158,6 +159,46 @@ def load_sensitivity(runs: DataFrame, width: int = 10) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("runs"), F.avg("seconds").alias("mean_s")))
 
 
+PART_OF_MODEL = r"(?s)^(.*)_part([1-9][0-9]*)\.onnx$"
+
+
+def compare_split_latency(accepted: DataFrame) -> DataFrame:
+    """Median seconds of the whole model and of its parts one after another, per model and device.
+
+    ``accepted`` are runs as ``ingest_runs`` accepts them. ``<stem>_part<n>.onnx`` is part ``n``
+    of ``<stem>.onnx``. Only devices that ran the whole model and every part from 1 to the
+    highest one known anywhere give a row."""
+    stem, number = (F.regexp_extract("model_name", PART_OF_MODEL, k) for k in (1, 2))
+    timed = accepted.filter("duration_s IS NOT NULL").select(
+        F.when(number == "", F.col("model_name")).otherwise(F.concat(stem, F.lit(".onnx"))).alias("model_name"),
+        F.when(number == "", 0.0).otherwise(number.try_cast("double")).alias("part"), "device", "duration_s", "run_id")
+    medians = group_quantiles(timed, ["model_name", "part", "device"], "duration_s", "run_id", [0.5])
+    highest = medians.groupBy("model_name").agg(F.max("part").alias("parts"))
+    whole = F.col("part") == 0
+    return (medians.groupBy("model_name", "device")
+            .agg(F.count_if(~whole).alias("found"), F.max(F.when(whole, F.col("rows"))).alias("whole_runs"),
+                 F.max(F.when(whole, F.col("q0"))).alias("whole_s"), F.sum(F.when(~whole, F.col("q0"))).alias("parts_s"))
+            .join(highest, "model_name").filter("parts > 0 AND found = parts AND whole_runs IS NOT NULL")
+            .select("model_name", "device", F.col("parts").cast("int").alias("parts"), "whole_runs", "whole_s", "parts_s",
+                    F.when(F.col("whole_s") != 0, F.col("parts_s") / F.col("whole_s")).alias("ratio")))
+
+
+def find_outlier_runs(accepted: DataFrame, width: int = 10, reach: float = 1.5) -> DataFrame:
+    """Runs far outside the quartiles of runs alike: same model, device and band of normalized load.
+
+    Far means more than ``reach`` times the distance between the quartiles, and a microsecond."""
+    alike = ["model_name", "device", "band"]
+    timed = (normalize_load(accepted).filter("duration_s IS NOT NULL AND norm_load IS NOT NULL")
+             .select("run_id", "model_name", "device", (F.floor(F.col("norm_load") / width) * width).cast("int").alias("band"),
+                     "duration_s"))
+    spread = reach * (F.col("q1") - F.col("q0"))
+    limits = group_quantiles(timed, alike, "duration_s", "run_id", [0.25, 0.75]).select(
+        *alike, (F.col("q0") - spread).alias("low_s"), (F.col("q1") + spread).alias("high_s"))
+    return (timed.join(limits, alike)
+            .filter("duration_s < low_s - 1e-6 OR duration_s > high_s + 1e-6")
+            .select("run_id", *alike, "duration_s", "low_s", "high_s"))
+
+
 def duplicate_run_report(runs: DataFrame) -> DataFrame:
     """Runs logged more than once, with the log file and the copy count."""
     return (runs.groupBy("run_id")

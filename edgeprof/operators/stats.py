@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -216,3 +216,24 @@ def prior_max(df: DataFrame, keys, order, value: str, out: str,
             .join(carried, [*keys, "_pid"])
             .withColumn(out, F.greatest("_carry", "_in"))
             .drop("_pid", "_carry", "_in"))
+
+
+def group_quantiles(df: DataFrame, keys, value: str, unique: str, probs) -> DataFrame:
+    """Per group of ``keys``, its number of rows (``rows``) and the exact interpolated
+    quantiles ``q0``, ``q1``... of ``value``, which is never null.
+
+    Rows are placed by a distributed sort (``group_positions``), so no task holds a whole
+    group. ``unique`` tells rows with equal values apart."""
+    keys = list(keys)
+    placed = group_positions(df.select(*keys, value, unique), keys, [value, unique], out="_pos")
+    sizes = placed.groupBy(*keys).agg(F.max("_pos").alias("rows"))
+    ats = [F.lit(float(p)) * (F.col("rows") - 1) + 1 for p in probs]
+    wanted = [F.col("_pos") == end(at) for at in ats for end in (F.floor, F.ceil)]
+    near = placed.join(sizes, keys).filter(F.array_contains(F.array(*wanted), True))
+
+    def quantile(at: Column) -> Column:
+        low, high = (F.max(F.when(F.col("_pos") == end(at), F.col(value))) for end in (F.floor, F.ceil))
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    return near.groupBy(*keys).agg(F.max("rows").alias("rows"),
+                                   *[quantile(at).alias(f"q{k}") for k, at in enumerate(ats)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from edgeprof.functions import names as N
 from edgeprof.functions import pixels as PX
 from edgeprof.session import ship_package
+from edgeprof.sources.model_files import decode_uploads
 from edgeprof.sources.tables import read_table
 
 
@@ -157,3 +158,9 @@ def prepare_images_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four preprocessing recipes applied to every complete image."""
     ship_package(spark)
     return prepare_images(_images(spark, sf_dir))
+
+
+def read_model_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Uploaded model files as operators, weights and interface; bad files are marked."""
+    ship_package(spark)
+    return decode_uploads(read_table(spark, sf_dir, "model_uploads"))

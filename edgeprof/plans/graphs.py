@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from edgeprof.operators import characteristics as C
 from edgeprof.operators import graphs as G
+from edgeprof.operators.graph_equality import group_equal_models
 from edgeprof.session import checkpoint_dir, run_folder, ship_package
 from edgeprof.sources.tables import read_table, table_state
 
@@ -441,3 +442,8 @@ def custom_split_strategy_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     g = Graphs.load(spark, sf_dir)
     return split_corpus(g, chooser=midpoint_cut).status
+
+
+def group_equal_models_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Models whose graphs are equal but for names, so that one profile serves them all."""
+    return group_equal_models(*[read_table(spark, sf_dir, name) for name in ("graph_nodes", "graph_weights", "graph_io")])

@@ -1,15 +1,17 @@
 """Jobs that fit, cross-validate, assess and persist the latency predictor.
 
-Fits are expensive (145 boosted trees), so a session fits the predictor and
-runs the cross-validation of a data folder once, and again only when its run table
-has changed; the results are written to the checkpoint folder and every later job
-reads them back from Parquet.
+Fits are expensive (145 boosted trees), so the predictor of a data folder is fitted
+once and found again by later sessions with the same checkpoint folder; it is fitted anew
+only when the run table has changed. The cross-validation runs once per session. Results
+are written to the checkpoint folder and every later job reads them back.
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from edgeprof.operators import learning as L
 from edgeprof.operators import runs as R
 from edgeprof.session import checkpoint_dir, run_folder
 from edgeprof.sources.tables import read_table, table_state
+from edgeprof.streaming.batches import lasting_folder
 
 
 ROWS_PER_PARTITION = 50_000
@@ -47,18 +50,34 @@ class Fitted:
 _FITTED: dict[tuple, Fitted] = {}
 
 
+def saved_predictor(spark: SparkSession, sf_dir: str, gbt_params: dict | None = None) -> str:
+    """The folder of a predictor fitted on all prepared runs: ``model`` and ``training_rows``.
+
+    A predictor that an earlier session saved for the same run table is used as it is. A
+    record of its folder is written last, so a fit that broke off is never found."""
+    params = ",".join(f"{k}={v}" for k, v in sorted((gbt_params or {}).items()))
+    record = f"{lasting_folder(spark, 'predictor', sf_dir, 'run_logs')}/{params or 'default'}"
+    try:
+        found = spark.read.schema("folder string").parquet(record).first()
+    except AnalysisException:  # no session has saved one yet
+        found = None
+    if found:
+        return found.folder
+    out = run_folder(spark, "latency_model")
+    rows = _materialized(spark, training_rows(spark, sf_dir), out + "/training_rows")
+    FE.latency_estimator(gbt_params).fit(rows).write().save(out + "/model")
+    rows.unpersist()
+    spark.createDataFrame([(out,)], "folder string").coalesce(1).write.mode("append").parquet(record)
+    return out
+
+
 def trained_predictor(spark: SparkSession, sf_dir: str, gbt_params: dict | None = None) -> Fitted:
-    """The predictor fitted on all prepared runs of a folder, saved once per
-    application and reused."""
+    """The saved predictor of a folder with its training rows, loaded once per application."""
     key = (spark.sparkContext.applicationId, sf_dir, table_state(spark, sf_dir, "run_logs"), tuple(sorted((gbt_params or {}).items())))
     if key not in _FITTED:
-        checkpoint_dir(spark)
-        out = run_folder(spark, "latency_model")
-        rows = training_rows(spark, sf_dir)
-        rows = _materialized(spark, rows, out + "/training_rows")
-        model = FE.latency_estimator(gbt_params).fit(rows)
-        model.write().save(out + "/model")
-        _FITTED[key] = Fitted(model=model, path=out + "/model", rows=rows)
+        folder = saved_predictor(spark, sf_dir, gbt_params)
+        _FITTED[key] = Fitted(model=PipelineModel.load(folder + "/model"), path=folder + "/model",
+                              rows=spark.read.parquet(folder + "/training_rows"))
     return _FITTED[key]
 
 
@@ -124,12 +143,39 @@ def train_latency_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def persist_predictor_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predictions before saving and after loading the saved predictor."""
+    """Predictions of the predictor in this session and as another session loads it."""
     fitted = trained_predictor(spark, sf_dir)
-    loaded = PipelineModel.load(fitted.path)
+    other = spark.newSession()
+    loaded = PipelineModel.read().session(other).load(fitted.path)
+    rows = other.read.parquet(os.path.dirname(fitted.path) + "/training_rows")
+    after = run_folder(spark, "loaded_predictions")
+    loaded.transform(rows).select("run_id", F.col("prediction").alias("after_s")).write.parquet(after)
     before = fitted.model.transform(fitted.rows).select("run_id", F.col("prediction").alias("before_s"))
-    after = loaded.transform(fitted.rows).select("run_id", F.col("prediction").alias("after_s"))
-    return before.join(after, "run_id")
+    return before.join(spark.read.parquet(after), "run_id")
+
+
+def forecast_catalog_latency(spark: SparkSession, saved: str, catalog: DataFrame) -> DataFrame:
+    """Predicted seconds of every catalogue model on each kind of device.
+
+    ``saved`` is a folder of ``saved_predictor``, usually of an earlier session; nothing is
+    trained here. Each device code of the training rows has its mean load and disk use there."""
+    usual = (spark.read.parquet(saved + "/training_rows").groupBy("device")
+             .agg(*[F.avg(c).alias(c) for c in ("device_load_percent", "device_disk_usage_percent")]))
+    models = catalog.select("model_name", *[F.col(c).cast("double").alias(c) for c in R.FEATURES if c in catalog.columns])
+    loaded = PipelineModel.read().session(spark).load(saved + "/model")
+    return loaded.transform(models.crossJoin(F.broadcast(usual))).select(
+        "model_name", "device", "device_load_percent", "device_disk_usage_percent", F.col("prediction").alias("predicted_s"))
+
+
+def forecast_catalog_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long every catalogue model would run on each kind of device under its usual load.
+
+    The predictor is saved first, if no session has done so; another session then loads it."""
+    saved = saved_predictor(spark, sf_dir)
+    out = run_folder(spark, "catalog_forecast")
+    later = spark.newSession()
+    forecast_catalog_latency(later, saved, read_table(later, sf_dir, "model_catalog")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def cross_validate_latency_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -323,3 +323,44 @@ def write_run_logs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 WRITE_RUN_LOGS_SQL = """
 SELECT model_name, device, COUNT(*) AS rows_written FROM run_logs GROUP BY model_name, device"""
+
+
+ACCEPTED_SQL = f"""
+(SELECT DISTINCT run_id, model_name, lower(trim(device)) AS device, {NORM_LOAD_SQL} AS norm_load,
+        {duration_sql('execution_time')} AS duration_s
+ FROM run_logs WHERE lower(trim(device)) IN ('raspberrypi', 'jetson', 'desktop'))"""
+
+
+def compare_split_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether split parts run one after another take longer than the whole model."""
+    return R.compare_split_latency(R.ingest_runs(_runs(spark, sf_dir))[0])
+
+
+COMPARE_SPLIT_LATENCY_SQL = f"""
+WITH named AS (
+  SELECT *, regexp_extract(model_name, '^(.*)_part([1-9][0-9]*)[.]onnx$', ['stem', 'n'], 's') AS p FROM {ACCEPTED_SQL}
+  WHERE duration_s IS NOT NULL),
+medians AS (
+  SELECT CASE WHEN p.n = '' THEN model_name ELSE p.stem || '.onnx' END AS model, device,
+         COALESCE(TRY_CAST(p.n AS INTEGER), 0) AS part, COUNT(*) AS runs, MEDIAN(duration_s) AS s
+  FROM named GROUP BY ALL),
+highest AS (SELECT model, MAX(part) AS parts FROM medians GROUP BY model)
+SELECT m.model AS model_name, m.device, h.parts, MAX(runs) FILTER (part = 0) AS whole_runs, MAX(s) FILTER (part = 0) AS whole_s,
+       SUM(s) FILTER (part > 0) AS parts_s, parts_s / NULLIF(whole_s, 0) AS ratio
+FROM medians m JOIN highest h ON m.model = h.model WHERE h.parts > 0
+GROUP BY m.model, m.device, h.parts HAVING COUNT(*) = h.parts + 1 AND MIN(part) = 0"""
+
+
+def find_outlier_runs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs that took far longer or shorter than others of the same model, device and load."""
+    return R.find_outlier_runs(R.ingest_runs(_runs(spark, sf_dir))[0])
+
+
+FIND_OUTLIER_RUNS_SQL = f"""
+WITH timed AS (SELECT *, CAST(floor(norm_load / 10) * 10 AS INTEGER) AS band FROM {ACCEPTED_SQL}
+               WHERE duration_s IS NOT NULL AND norm_load IS NOT NULL),
+quartiles AS (SELECT model_name, device, band, quantile_cont(duration_s, 0.25) AS q25, quantile_cont(duration_s, 0.75) AS q75
+              FROM timed GROUP BY ALL)
+SELECT run_id, model_name, device, band, duration_s, q25 - 1.5 * (q75 - q25) AS low_s, q75 + 1.5 * (q75 - q25) AS high_s
+FROM timed JOIN quartiles USING (model_name, device, band)
+WHERE duration_s < low_s - 1e-6 OR duration_s > high_s + 1e-6"""

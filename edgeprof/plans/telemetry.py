@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from edgeprof.functions.devices import classify_device_model
 from edgeprof.functions.durations import utc_day
 from edgeprof.operators import placement as PL
+from edgeprof.operators.outages import fleet_outages
 from edgeprof.operators import telemetry as TM
 from edgeprof.plans.learning import trained_predictor
 from edgeprof.plans.sql import finite_double_sql
 from edgeprof.session import checkpoint_dir, run_folder
+from edgeprof.sources.metrics import node_of_sample, response_samples
 from edgeprof.sources.sinks import read_placements, write_placements
 from edgeprof.sources.tables import read_table, table_state
 
@@ -303,3 +305,42 @@ def write_placements_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.text(out + "/placements").select(
         F.get_json_object("value", "$.request_id").cast("bigint").alias("request_id"),
         F.col("value").alias("record"))
+
+
+def read_metric_responses_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored answers of the monitoring service as typed samples."""
+    return response_samples(read_table(spark, sf_dir, "metric_responses"))
+
+
+RESPONSE_SAMPLES_SQL = f"""
+(WITH answers AS (
+   SELECT response_id, received_at, query, CASE WHEN json_type(body, '$.data.result') = 'ARRAY'
+          THEN CAST(body -> '$.data.result' AS JSON[]) END AS elements
+   FROM (SELECT * REPLACE (CASE WHEN json_valid(body) THEN body END AS body) FROM metric_responses WHERE status_code = 200)),
+ each AS (SELECT response_id, received_at, query, unnest(elements) AS e,
+                 CAST(generate_subscripts(elements, 1) - 1 AS INTEGER) AS position FROM answers)
+ SELECT response_id, position, received_at, query, CAST(e -> '$.metric' AS MAP(VARCHAR, VARCHAR)) AS labels,
+        make_timestamptz(CAST(round(CAST(e ->> '$.value[0]' AS DOUBLE) * 1000) AS BIGINT) * 1000) AS ts,
+        {finite_double_sql("(e ->> '$.value[1]')")} AS value,
+        e ->> (CASE WHEN query = 'device_type_query' THEN '$.metric.char_node_name' ELSE '$.metric.instance' END) AS node
+ FROM each)"""
+
+READ_METRIC_RESPONSES_SQL = f"SELECT response_id, position, query, labels, ts, value FROM {RESPONSE_SAMPLES_SQL}"
+
+
+def fleet_outages_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each node stopped answering the monitoring queries, and for how long."""
+    samples = response_samples(read_table(spark, sf_dir, "metric_responses")).filter("ts IS NOT NULL")
+    return fleet_outages(samples.select("query", node_of_sample().alias("node"), "ts"))
+
+
+FLEET_OUTAGES_SQL = f"""
+WITH samples AS (SELECT DISTINCT query, node, ts FROM {RESPONSE_SAMPLES_SQL} WHERE ts IS NOT NULL),
+polls AS (SELECT query, ts, ROW_NUMBER() OVER (PARTITION BY query ORDER BY ts) AS poll,
+                 COUNT(*) OVER (PARTITION BY query) AS last FROM (SELECT DISTINCT query, ts FROM samples)),
+answered AS (SELECT query, node, poll, last, LEAD(poll) OVER w AS next, LEAD(ts) OVER w AS back_at
+             FROM samples JOIN polls USING (query, ts) WHERE node IS NOT NULL
+             WINDOW w AS (PARTITION BY query, node ORDER BY ts))
+SELECT a.query, a.node, p.ts AS missing_from, a.back_at, COALESCE(a.next, a.last + 1) - a.poll - 1 AS missed_polls
+FROM answered a JOIN polls p ON a.query = p.query AND p.poll = a.poll + 1
+WHERE COALESCE(a.next, a.last + 1) > a.poll + 1"""

@@ -64,3 +64,9 @@ def response_samples(responses: DataFrame, *keep: str) -> DataFrame:
         "response_id", "position", "query", labels.alias("labels"), *keep,
         F.when(known, F.timestamp_millis(F.round(seconds * 1000).cast("long"))).alias("ts"),
         F.when(known, finite_double(part("$.value[1]", "string"))).alias("value"))
+
+
+def node_of_sample() -> Column:
+    """The label that names a sample's node: inventory answers have one of their own for it."""
+    name = F.when(F.col("query") == "device_type_query", F.lit("char_node_name")).otherwise(F.lit("instance"))
+    return F.try_element_at("labels", name)

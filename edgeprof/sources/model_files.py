@@ -28,8 +28,6 @@ def _decode(batches):
         for mid, content in zip(pdf["model_id"], pdf["content"]):
             try:
                 t = OX.graph_tables(bytes(content))
-                if not t["nodes"] and not t["io"]:
-                    raise ValueError("no graph in file")
                 rows.append((int(mid), None,
                              [{"name": n, "op_type": o, "inputs": i, "outputs": out}
                               for _, n, o, i, out in t["nodes"]],
@@ -68,6 +66,36 @@ def split_parsed(parsed: DataFrame) -> dict[str, DataFrame]:
     return {"parsed": parsed, "nodes": nodes, "weights": weights, "graph_io": io, "errors": errors}
 
 
+UPLOAD_SCHEMA = (
+    "upload_id long, status string, "
+    "nodes array<struct<name: string, op_type: string, inputs: array<string>, outputs: array<string>>>, "
+    "weights array<struct<name: string, dims: array<long>, data_type: int>>, "
+    "inputs array<string>, outputs array<string>")
+
+
+def decode_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per uploaded ``.onnx`` file (in any case) with its operators, weights and interface.
+
+    ``uploads`` has ``upload_id``, ``file_path`` and ``content``. A file that is no complete
+    model, or one without a graph, has the status ``error`` and nulls."""
+    def decode(batches):
+        for pdf in batches:
+            rows = []
+            for key, content in zip(pdf["upload_id"], pdf["content"]):
+                try:
+                    tables = OX.graph_tables(content or b"")
+                except (OX.DecodeError, UnicodeDecodeError):
+                    rows.append((key, "error", None, None, None, None))
+                    continue
+                ends = {way: [name for kind, _, name in tables["io"] if kind == way] for way in ("input", "output")}
+                rows.append((key, "ok", [row[1:] for row in tables["nodes"]], tables["weights"],
+                             ends["input"], ends["output"]))
+            yield pd.DataFrame(rows, columns=["upload_id", "status", "nodes", "weights", "inputs", "outputs"])
+
+    models = uploads.filter(F.lower("file_path").endswith(".onnx")).select("upload_id", "content")
+    return models.mapInPandas(decode, UPLOAD_SCHEMA)
+
+
 PART_SCHEMA = "model_id long, part_no int, content binary, error string"
 
 

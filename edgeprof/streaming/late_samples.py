@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeprof.functions.durations import utc_hour
 from edgeprof.operators.stats import prior_max
-from edgeprof.sources.metrics import response_samples
+from edgeprof.sources.metrics import node_of_sample, response_samples
 from edgeprof.streaming.batches import carried, instant, read_table_stream, write_batch_once
 
 RESPONSE_TABLE_SCHEMA = ("response_id bigint, received_at timestamp, query string, status_code int, "
@@ -21,12 +21,6 @@ PROGRESS_SCHEMA = "received_at long, earlier long, latest long"  # microseconds
 LATENESS = "10 minutes"
 
 
-def node_of_sample() -> F.Column:
-    """The label that names a sample's node: inventory answers have one of their own for it."""
-    name = F.when(F.col("query") == "device_type_query", F.lit("char_node_name")).otherwise(F.lit("instance"))
-    return F.try_element_at("labels", name)
-
-
 def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Counts one batch of answers; all of them were received after those of earlier batches,
     or at the same moment as the last of them."""

@@ -74,3 +74,13 @@ def test_decisions_from_aligned_runs(spark):
         assert r.random_was_fastest == (r.random_selection_device == r.actual_fastest_device)
     acc = E.placement_accuracy(E.decisions(winners, numbers, manifest, 3), 3).first()
     assert acc.runs == 4 and acc.predictor_hits == 2
+
+
+def test_placement_regret_known_answer(spark):
+    rows = [("m", 1, 0, 5.0, 1.0), ("m", 1, 1, 2.0, 1.0), ("m", 2, 0, 1.0, 9.0), ("m", 2, 1, 4.0, 3.0),
+            ("n", 1, 0, 3.0, 2.0), ("n", 1, 1, 3.0, 1.0)]
+    scored = spark.createDataFrame([(m, k, o, f"d{o}", s, p) for m, k, o, s, p in rows],
+                                   "model_name string, run_idx long, device_ord int, device_label string, "
+                                   "seconds double, prediction double")
+    got = {r.model_name: tuple(r)[1:] for r in E.placement_regret(scored).collect()}
+    assert got == {"m": (2, 3.0, 6.0, 9.0, 6.0, "d0", 6.0), "n": (1, 3.0, 3.0, 3.0, 0.0, "d0", 3.0)}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from edgeprof.operators import features as FE
 from edgeprof.operators import learning as L
 from edgeprof.operators.runs import prepare_training_set
+from edgeprof.plans import learning
 from edgeprof.sources.tables import read_table
 
 
@@ -90,3 +94,34 @@ def test_cross_validation_predicts_every_run_once(spark, sf_small):
     assert sorted(ids) == sorted(r.run_id for r in rows.select("run_id").collect())
     errors = {r.fold: r.mae for r in done.metrics.collect()}
     assert set(errors) == {1, 2} and done.best_fold == min(errors, key=errors.get)
+
+
+FORECAST = """
+import sys
+from edgeprof.plans.learning import forecast_catalog_latency, saved_predictor
+from edgeprof.session import build_session
+spark = build_session("local[2]", **{"spark.checkpoint.dir": sys.argv[2], "spark.sql.shuffle.partitions": "2"})
+saved = saved_predictor(spark, sys.argv[1], {"maxIter": 3})
+forecast_catalog_latency(spark, saved, spark.read.parquet(sys.argv[3])).write.parquet(sys.argv[4])
+print("saved in", saved)
+"""
+
+
+def test_a_later_process_finds_and_loads_the_predictor(spark, sf_small):
+    saved = learning.saved_predictor(spark, sf_small, {"maxIter": 3})
+    folder = tempfile.mkdtemp(prefix="run-forecast-")
+    models = read_table(spark, sf_small, "model_catalog")
+    twin = models.orderBy("model_name").limit(1).withColumn("model_name", F.lit("twin.onnx"))
+    models.unionByName(twin).write.parquet(folder + "/models")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    other = subprocess.run(
+        [sys.executable, "-c", FORECAST, sf_small, spark.conf.get("spark.checkpoint.dir"), folder + "/models", folder + "/out"],
+        env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, timeout=300)
+    assert f"saved in {saved}" in other.stdout, other.stderr[-2000:]
+    there = {(r.model_name, r.device): tuple(r)[2:] for r in spark.read.parquet(folder + "/out").collect()}
+    here = {(r.model_name, r.device): tuple(r)[2:] for r in
+            learning.forecast_catalog_latency(spark, saved, models).collect()}
+    assert all(there[k] == pytest.approx(v, rel=1e-12) for k, v in here.items())
+    first = models.orderBy("model_name").first().model_name
+    assert len(there) == len(here) + len({d for _, d in here})
+    assert all(there["twin.onnx", d] == there[first, d] for d in {d for _, d in here})
