@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeprof.operators.evaluation import small
+
 SCORED_SCHEMA = ("id long, output string, shape array<int>, data array<float>, "
                  "bytes_in long, bytes_out long")
 CHAINED_SCHEMA = ("id long, part_no int, output string, shape array<int>, data array<float>, "
@@ -120,12 +122,11 @@ def top_labels(scores: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best classes per input with their names.
 
     Scores are sorted as (score, index) pairs per row with higher-order
-    functions; the label list (bounded by the number of classes) is joined by
-    broadcast."""
+    functions; the label list is broadcast if it is small enough."""
     pairs = F.transform(F.col("data"), lambda s, i: F.struct((-s).alias("neg"), i.alias("idx")))
     best = F.slice(F.array_sort(pairs), 1, k)
     ranked = scores.select("id", F.posexplode(best).alias("rank", "b")).select(
         "id", (F.col("rank") + 1).alias("rank"), F.col("b.idx").alias("class_index"),
         (-F.col("b.neg")).alias("score"))
-    return ranked.join(F.broadcast(labels), "class_index", "left").select(
+    return ranked.join(small(labels), "class_index", "left").select(
         "id", "rank", "class_index", "label", "score")

@@ -102,18 +102,16 @@ SELECT source, id, text, {duration_sql('text')} AS seconds FROM (
 
 
 def elapsed_text_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Start-to-end span of every run with both timestamps, as HH:MM:SS.ffffff."""
-    runs = _runs(spark, sf_dir).filter(F.col("start_timestamp").isNotNull()
-                                       & F.col("end_timestamp").isNotNull())
-    return runs.select("run_id", elapsed_text("start_timestamp", "end_timestamp").alias("elapsed"))
+    """Start-to-end span of every run as HH:MM:SS.ffffff, null for a run without an end."""
+    return _runs(spark, sf_dir).select("run_id", elapsed_text("start_timestamp", "end_timestamp").alias("elapsed"))
 
 
 ELAPSED_TEXT_SQL = """
 WITH d AS (SELECT run_id, epoch_us(end_timestamp) - epoch_us(start_timestamp) AS us
-           FROM run_logs WHERE start_timestamp IS NOT NULL AND end_timestamp IS NOT NULL)
-SELECT run_id, (CASE WHEN us < 0 THEN '-' ELSE '' END)
+           FROM run_logs)
+SELECT run_id, CASE WHEN us IS NOT NULL THEN (CASE WHEN us < 0 THEN '-' ELSE '' END)
        || printf('%02d:%02d:%02d.%06d', abs(us) // 3600000000, (abs(us) // 60000000) % 60,
-                 (abs(us) // 1000000) % 60, abs(us) % 1000000) AS elapsed
+                 (abs(us) // 1000000) % 60, abs(us) % 1000000) END AS elapsed
 FROM d"""
 
 

@@ -272,18 +272,15 @@ def predict_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def place_models_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One placement per request, with status and message."""
-    req = _requests(spark, sf_dir)
-    best = PL.fastest_device(_scored(spark, sf_dir))
-    inv = fleet_state(spark, sf_dir).inventory
-    chosen = best.join(PL.bounded_broadcast(inv), "node", "left")
-    out = req.join(chosen, "request_id", "left")
-    status = F.when(F.col("ok") & F.col("node").isNotNull(), F.lit("ok")).otherwise(F.lit("error"))
-    message = (F.when(~F.col("ok"), F.lit("request body is not a JSON object"))
-               .when(F.col("node").isNull(), F.lit("no device with current telemetry")))
-    return out.select("request_id", status.alias("status"), message.alias("message"), "node", "class",
-                      "device_model", "node_uuid", "model",
-                      F.col("prediction").alias("predicted_execution_time"),
-                      *[c for c in PL.INT_FIELDS + ("total_parameters",)])
+    requests, fleet = _requests(spark, sf_dir), fleet_state(spark, sf_dir)
+    placed = PL.place_requests(requests, fleet.inventory, fleet.cpu, fleet.disk, trained_predictor(spark, sf_dir).model)
+    message = (F.when(~F.col("ok"), "request body is not a JSON object")
+               .when(F.col("status") == "error", "no device has sent telemetry yet")
+               .when(F.col("status") == "stale", "no device has sent telemetry in the last minutes"))
+    return (requests.join(placed, "request_id")
+            .join(PL.bounded_broadcast(fleet.inventory), "node", "left")
+            .select("request_id", "status", message.alias("message"), "node", "class", "device_model", "node_uuid",
+                    "model", F.col("prediction").alias("predicted_execution_time"), *PL.INT_FIELDS, "total_parameters"))
 
 
 def place_models_job(spark: SparkSession, sf_dir: str) -> DataFrame:

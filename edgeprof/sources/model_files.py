@@ -101,24 +101,27 @@ PART_SCHEMA = "model_id long, part_no int, content binary, error string"
 
 def _export(batches):
     for pdf in batches:
-        rows = []
-        for mid, pno, content, idx, ins, outs in zip(pdf["model_id"], pdf["part_no"], pdf["content"],
-                                                     pdf["node_idx"], pdf["inputs"], pdf["outputs"]):
-            try:
-                rows.append((int(mid), int(pno),
-                             OX.extract_part(bytes(content), list(idx), list(ins), list(outs)), None))
-            except Exception as exc:  # a part that cannot be built is reported
-                rows.append((int(mid), int(pno), None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(rows, columns=["model_id", "part_no", "content", "error"])
+        for key, content, parts in zip(pdf["model_id"], pdf["content"], pdf["parts"]):
+            parent = None
+            for part in parts:
+                try:
+                    if parent is None:
+                        parent = OX.parse_model(content)
+                        bare = OX.emptied(parent)
+                    file, error = OX.extract_part(parent, bare, part["node_idx"], part["inputs"], part["outputs"]), None
+                except Exception as exc:  # a part that cannot be built is reported
+                    file, error = None, f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame({"model_id": [key], "part_no": [part["part_no"]], "content": [file], "error": [error]})
 
 
 def export_parts(files: DataFrame, parts: DataFrame, part_nodes: DataFrame) -> DataFrame:
     """One model file per part: the part's nodes (from ``part_nodes``), the
     weights they consume, the part's inputs and outputs. Rows
-    ``(model_id, part_no, content, error)``."""
+    ``(model_id, part_no, content, error)``. Each file is read and parsed once
+    for all of its parts."""
     members = part_nodes.groupBy("model_id", "part_no").agg(
         F.sort_array(F.collect_list("node_idx")).alias("node_idx"))
-    todo = (parts.select("model_id", "part_no", "inputs", "outputs")
-            .join(members, ["model_id", "part_no"])
-            .join(files.select("model_id", "content"), "model_id"))
-    return todo.mapInPandas(_export, PART_SCHEMA)
+    todo = (parts.select("model_id", "part_no", "inputs", "outputs").join(members, ["model_id", "part_no"])
+            .groupBy("model_id").agg(F.sort_array(F.collect_list(
+                F.struct("part_no", "node_idx", "inputs", "outputs"))).alias("parts")))
+    return files.select("model_id", "content").join(todo, "model_id").mapInPandas(_export, PART_SCHEMA)

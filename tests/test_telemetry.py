@@ -143,3 +143,43 @@ def test_changed_table_gives_new_answer(spark, sf_small):
     for part, known in ((name == nodes[0], 1), (name != nodes[0], len(nodes))):
         samples.where(part).write.mode("append").parquet(folder + "/metric_samples.parquet")
         assert device_inventory_job(spark, folder).count() == known
+
+
+class LoadAsSeconds:
+    """A made-up predictor: a device takes as many seconds as its CPU use says."""
+
+    def transform(self, features):
+        return features.withColumn("prediction", F.col("device_load_percent"))
+
+
+def test_place_requests_brute_force(spark):
+    # Made-up fleet: "c" never sends disk use, "d" stops early; requests around the tolerance.
+    minute = dt.timedelta(minutes=1)
+    cpu = [(i, k, (7 * k + 3 * len(i) + ord(i[0])) % 50) for i, ks in
+           {"a": (0, 1, 5), "b": (0, 4, 30), "c": range(40), "d": (0,)}.items() for k in ks]
+    disk = [(i, k, 50.0) for i, ks in {"a": (0, 2), "b": (1, 29), "d": (0,)}.items() for k in ks]
+    inventory = [("n2", "a"), ("n1", "a"), ("n3", "b"), ("n4", "c"), ("n5", "d")]
+    seconds = [0, 59, 60, 61, 119, 120, 359, 360, 660, 661, 720, 780, 781, 900, 901, 1800, 1860, 2460, 2461, 9000]
+    requests = [(k, T0 + dt.timedelta(seconds=s), "{}" if k % 7 else "no") for k, s in enumerate(seconds)]
+
+    def latest(rows, instance, at):
+        return max(((T0 + (k + 1) * minute, v) for i, k, v in rows if i == instance and T0 + (k + 1) * minute <= at),
+                   default=None)
+
+    want = {}
+    for key, at, body in requests:
+        found = [(min(c[0], d[0]) < at - 10 * minute, float(c[1]), node) for node, i in inventory
+                 if (c := latest(cpu, i, at)) and (d := latest(disk, i, at))]
+        best = min(found) if found and body == "{}" else None
+        want[key] = ("stale" if best[0] else "success", best[2], best[1]) if best else ("error", None, None)
+    assert {w[0] for w in want.values()} == {"success", "stale", "error"}
+
+    def windows(rows, name, kind):
+        return spark.createDataFrame([(i, T0 + k * minute, v) for i, k, v in rows],
+                                     f"instance string, window_start timestamp, {name} {kind}")
+
+    fleet = spark.createDataFrame([(n, i, "x", "NVIDIA Jetson", "u") for n, i in inventory],
+                                  "node string, instance string, class string, device_model string, node_uuid string")
+    parsed = PL.parse_requests(spark.createDataFrame(requests, "request_id long, received_at timestamp, body string"))
+    got = PL.place_requests(parsed, fleet, windows(cpu, "cpu_pct", "int"), windows(disk, "disk_pct", "double"), LoadAsSeconds())
+    assert {r.request_id: tuple(r)[1:] for r in got.collect()} == want
