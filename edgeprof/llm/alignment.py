@@ -12,7 +12,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from edgeprof.llm.common import map_batches, stored
 
 SLICE = 1 << 18           # characters of a text that are encoded at a time
-BLOCK = 1 << 20           # bytes of texts that are aligned at a time
+BLOCK = 1 << 18           # bytes of texts that are aligned at a time
 MAX_BROADCAST_PAIRS = 2_000_000
 LONG_BLANK = 10_000       # white space in a row that the fast encoder of A can't split
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -76,8 +76,7 @@ class Encoders:
         ranks = {bytes(byte[x] for x in token): number for token, number in definition["model"]["vocab"].items()
                  if token not in special}
         self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.slow_a = Tokenizer.from_str(a_definition)
-        self.slow_a.encode_special_tokens = True
+        self.a_definition = a_definition
         self.long_blank = re.compile(r"\s{%d}" % LONG_BLANK)
         self.b = SentencePieceProcessor(model_proto=b_model)
         self.b_bytes = [
@@ -91,6 +90,13 @@ class Encoders:
         self.behind = len(ids)
         self.written = np.array([f"{k}{mark}".encode() for mark in ",|;" for k in ids], object)
 
+    @cached_property
+    def slow_a(self) -> Tokenizer:
+        """A as its own library reads it: slower, but fit for any text."""
+        tokenizer = Tokenizer.from_str(self.a_definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of a blank and ``text`` by A and by B; None if either does not stand for these bytes."""
         whole = " " + text

@@ -46,3 +46,14 @@ def utf8(name: str) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``: the document's id where no other row has it. Rows with a missing
+    or repeated id get a number below 0 from their id, text and language, which only equal rows share."""
+    again = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"))
+                   .where("rows > 1").select(F.col("doc_id").alias("again")), "repeated-ids")
+    own = F.when(F.col("again").isNull(), F.col("doc_id").cast("long"))
+    made = -F.shiftrightunsigned(F.xxhash64("doc_id", "text", "lang"), 1) - 1
+    return docs.join(again, F.col("doc_id") == F.col("again"), "left").withColumn(
+        "row_id", F.coalesce(own, made)).drop("again")

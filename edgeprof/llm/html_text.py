@@ -23,9 +23,10 @@ from edgeprof.llm.common import map_batches
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|iframe|svg|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<(?P<close2>/?)(?P<tag2>[a-z][^\s/>]*)[^>]*>"
-    r"|<[!?][^>]*>"
+    # A tag ends before the next one starts, so tags that are never closed cost no long searches.
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>"
+    r"|<(?P<close2>/?)(?P<tag2>[a-z][^\s/<>]*)[^<>]*>"
+    r"|<[!?][^<>]*>"
     r"|(?P<text>[^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -37,6 +38,10 @@ NEVER_NAMES = set("""ad ads advert adverts advertisement advertising banner spon
     cookie cookies consent notice notices sidebar menu nav navbar navigation breadcrumb breadcrumbs footer
     comment comments disqus replies respond newsletter subscribe share sharing social related popup modal
     contentinfo complementary search alert dialog""".split())
+# Words that may stand beside those without changing what a name says.
+PLAIN_NAMES = set("""area bar block body bottom box buttons card center col column container content entry feed form
+    group header holder icons inner item items large left link links list main media module outer page panel post posts
+    right row section site slot small text thread title top unit view widget wrap wrapper""".split())
 ARTICLE = "article"
 LEAST_COST, UNKNOWN_COST, MOST_COST = 0.05, 1.0, 3.0  # in words
 
@@ -47,13 +52,16 @@ def is_never_text(tag: str, rest: str, in_article: bool) -> bool:
         return True
     if tag in (ARTICLE, "body", "html", "main") or "=" not in rest:
         return False
-    names = {w for m in NAMED.finditer(rest) for w in re.split(r"[^a-z0-9]+", m[1].lower())}
-    return bool(names & NEVER_NAMES) or "header" in names and not in_article
+    names = [set(re.split(r"[^a-z]+", name)) - {""} for m in NAMED.finditer(rest)
+             for name in m[1].lower().strip("\"'").split()]
+    return (any(words & NEVER_NAMES and words <= NEVER_NAMES | PLAIN_NAMES for words in names)
+            or {"header"} in names and not in_article)
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """(tag, text, in an article, never main text) for each tag or piece of text."""
     article, skipped, depth = 0, "", 0  # the element being left out, and how often it is open
+    within = 0  # articles that are open inside of it
     for m in TOKEN.finditer(page):
         text = m["text"]
         if text is not None:
@@ -63,16 +71,19 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
         if not tag:
             continue
         closes = bool(m["close"] or m["close2"])
-        if tag == ARTICLE and closes:
+        if tag == ARTICLE and closes and not within:
             article, depth = max(0, article - 1), 0
         if depth:
+            within += (tag == ARTICLE) * (-1 if closes else 1)
             depth += (tag == skipped) * (-1 if closes else 1)
             yield tag, "", article > 0, True
             continue
-        if not closes and tag not in VOID and is_never_text(tag, m["rest"] or "", article > 0):
-            skipped, depth = tag, 1
+        # An article inside an article is a reader's comment or a pointer to another one.
+        nested = tag == ARTICLE and article > 0
+        if not closes and tag not in VOID and (nested or is_never_text(tag, m["rest"] or "", article > 0)):
+            skipped, depth, within = tag, 1, int(nested)
         yield tag, "", article > 0, depth > 0
-        if tag == ARTICLE and not closes:
+        if tag == ARTICLE and not closes and not nested:
             article += 1
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgeprof.llm.common import stored, word_count
 
 BINS = 4096  # bins of waiting times per source, so that no source is sorted as a whole
-KEY = "struct(wait, doc_id, size)"  # the order in which documents are taken
+KEY = "struct(wait, id, size)"  # the order in which documents are taken
 SAMPLED = "coalesce(bin < cut_bin OR bin = cut_bin AND key <= last, false)"
 MAX_BROADCAST_SOURCES = 100_000
 
@@ -50,13 +50,15 @@ def cycled_weights(sources: DataFrame, weights: tuple[float, ...]) -> DataFrame:
 
 
 def draw(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
-    """``docs`` as ``row`` with the ``size`` in words and the waiting time of each."""
-    even = F.xxhash64(F.lit(seed), "row.doc_id", "size") % (1 << 52) / F.lit(float(1 << 53)) + 0.5
-    return (docs.select(F.struct("*").alias("row"), word_count(F.col("text")).alias("size"),
+    """``docs`` as ``row`` with the ``size`` in words and the waiting time of each.
+
+    ``id`` is the document's own or, without one, a checksum of its text."""
+    even = F.xxhash64(F.lit(seed), "id", "size") % (1 << 52) / F.lit(float(1 << 53)) + 0.5
+    return (docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"), word_count(F.col("text")).alias("size"),
                         F.coalesce(quality.cast("double"), F.lit(1.0)).alias("quality"))
             .withColumn("wait", -F.log(even) / F.greatest("quality", F.lit(1e-9)))
             # Waiting times have no upper end; this maps them to bins of like size.
-            .select("row", F.col("row.source").alias("source"), "size", "wait",
+            .select("row", "id", F.col("row.source").alias("source"), "size", "wait",
                     F.floor(BINS * (1 - F.exp(-F.col("wait")))).cast("int").alias("bin")))
 
 
@@ -105,7 +107,7 @@ def with_copies(sized: DataFrame, mix: DataFrame) -> DataFrame:
     extra = F.expr(SAMPLED) | F.expr("coalesce(key = filler, false)")
     return (sized.withColumn("key", F.expr(KEY))
             .join(F.broadcast(mix) if small else mix, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", F.col("passes") + extra.cast("long")))
+            .withColumn("copies", F.col("passes") + (extra & (F.col("rest") > 0)).cast("long")))
 
 
 def plain_quality() -> Column:
@@ -121,11 +123,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     ``copies`` says how often the mix takes a document, at most ``most`` times.
     ``quality`` is a positive weight made of columns of ``docs`` (null: 1). The sample
     follows from ids, sizes, quality and ``seed`` alone, so reruns agree. Null texts have
-    size 0, and rows without a source form one of their own. Equal rows are taken or left
-    together.
+    size 0, and rows without a source form one of their own. Rows with the same id, or with
+    the same text and no id, are taken or left together.
     """
     sized = stored(draw(docs, plain_quality() if quality is None else quality, seed)
-                   .select(F.col("row.doc_id").alias("doc_id"), "source", "size", "wait", "bin"), "sizes")
+                   .select(F.col("row.doc_id").alias("doc_id"), "id", "source", "size", "wait", "bin"), "sizes")
     return (with_copies(sized, fit_mix(sized, weights, share, most))
             .select("doc_id", "source", "size", "source_size", "target", "copies"))
 
@@ -137,7 +139,6 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share
     Texts are not shuffled: every row is checked against its source's budget in place.
     """
     drawn = draw(docs, plain_quality() if quality is None else quality, seed)
-    drawn = drawn.select("row", F.col("row.doc_id").alias("doc_id"), "source", "size", "wait", "bin")
     mix = fit_mix(stored(drawn.drop("row"), "sizes"), weights, share, most)
     return (with_copies(drawn, mix).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

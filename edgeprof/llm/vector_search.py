@@ -101,7 +101,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
 
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query is not
     compared with rows of its own id; equal scores go to the smaller id. Shorter vectors
-    count as filled up with zeros. Rows with a null anywhere take no part.
+    count as filled up with zeros. Rows with a null anywhere take no part. An id that is
+    asked for several times is searched once.
     """
     def usable(df: DataFrame) -> DataFrame:
         return df.where("vec_id IS NOT NULL AND vector IS NOT NULL AND size(vector) > 0 "
@@ -118,7 +119,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
             found += search(block.ids, block.rows, own, k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    batches = in_blocks(usable(queries), QUERIES_AT_ONCE)
+    batches = in_blocks(usable(queries).dropDuplicates(["vec_id"]), QUERIES_AT_ONCE)
     asked = batches.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     held = blocks.withColumn("part", F.pmod(F.xxhash64("first"), F.lit(groups)).cast("int"))
     found = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(

@@ -58,6 +58,12 @@ def test_nearest_vectors_equal_all_products(spark):
     assert set(found) == set(range(0, 1500, 50))
 
 
+def test_a_repeated_query_is_searched_once(spark):
+    table = spark.createDataFrame([(0, [1]), (0, [1]), (1, [2]), (2, [1])], "vec_id long, vector array<long>")
+    found = top_products(table, table.where("vec_id = 0")).collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 2), (0, 2, 2, 1)]
+
+
 def test_fewer_vectors_than_asked(spark):
     table = spark.createDataFrame([(0, [1]), (1, [2])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in top_products(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 2)]
@@ -116,3 +122,24 @@ def test_given_pages_keep_whole_articles(spark, sf_small):
 
 def test_words_outscore_tags_without_learned_costs():
     assert main_text("<p>a</p><ul><li><li><li></ul><p>one two three four five six</p>", {}) == "one two three four five six"
+
+
+def test_names_that_only_sound_like_adverts_cost_no_text():
+    page = ("<article><p>One two.</p><div class='social-science'>Three four.</div><div class='ad-slot top'>Buy</div>"
+            "<div id='share-price'>Five</div><div class=\"post-comments\">First!</div> six</article>")
+    assert main_text(page, {}) == "One two. Three four. Five six"
+
+
+def test_comments_marked_as_articles_stay_out():
+    comment = "<article class='c'><header>Ann</header><p>Great read, many thanks for all of it</p></article>"
+    page = "<article><p>Main text here</p>%s<p>and its end</p></article><footer>us</footer>"
+    assert main_text(page % (comment * 2), {}) == "Main text here and its end"
+    assert main_text(page % f"<section id='comments'>{comment * 3}</section>", {}) == "Main text here and its end"
+
+
+def test_tags_that_never_close_take_linear_time():
+    import time
+    start = time.process_time()
+    for piece in ("<a ", "<a x='1' ", "<!", "</b ", "<a <b> "):
+        main_text("<p>words</p>" + piece * (300_000 // len(piece)), {})
+    assert time.process_time() - start < 20
