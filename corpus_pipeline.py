@@ -6,10 +6,12 @@ or a stopped job costs one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeprof.llm.common import read, stored
+from edgeprof.llm.common import read, stored, with_row_ids
 from edgeprof.llm.mixing import mix_documents
 from edgeprof.llm.near_duplicates import near_duplicates
 from edgeprof.llm.packing import pack_documents
@@ -17,20 +19,25 @@ from edgeprof.llm.quality import judge
 from edgeprof.llm.secrets import redact_documents
 
 
-def keep(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of ``docs`` but for those whose ``doc_id`` was judged not ``kept``."""
-    out = judged.where("NOT kept").select(F.col("doc_id")).distinct()
-    return docs.join(out, "doc_id", "left_anti").select(docs.columns)
+def keep(rows: DataFrame, judge_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``rows`` that ``judge_rows`` marks as ``kept``, each judged by its own ``row_id``."""
+    judged = judge_rows(rows.drop("doc_id").withColumnRenamed("row_id", "doc_id"))
+    out = judged.where("NOT kept").select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(out, "row_id", "left_anti")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return keep(docs, judge(docs, read(spark, sf_dir, "labels")))
+    labels = read(spark, sf_dir, "labels")
+    return keep(with_row_ids(docs), lambda rows: judge(rows, labels)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies (five words, 80% alike)."""
-    return keep(docs, near_duplicates(docs))
+    rows = keep(with_row_ids(docs), near_duplicates)
+    # Only ids below 0 can stand for several rows, which are then equal.
+    once = rows.where("row_id < 0").dropDuplicates(["row_id"])
+    return rows.where("row_id >= 0").unionByName(once).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
