@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -60,7 +61,10 @@ def word_counts(texts: DataFrame) -> tuple[dict[bytes, int], np.ndarray, int, Da
     counts = stored(map_batches(texts, count, "text binary, word long, n long")
                     .groupBy("text", "word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), "text").limit(WORDS).collect()
+    # Only words above the count that at most so many words exceed come to the driver.
+    held = sorted(counts.groupBy("n").agg(F.count("*").alias("words")).collect(), reverse=True)
+    least = next((r.n for r, upto in zip(held, accumulate(r.words for r in held)) if upto > WORDS), 0)
+    top = sorted(counts.where(F.col("n") > least).collect(), key=lambda r: (-r.n, r.text))
     return ({bytes(r.text): k for k, r in enumerate(top, 1)}, np.array([0, *(r.n for r in top)]), total,
             counts.select("word", "n"))
 

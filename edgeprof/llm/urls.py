@@ -57,23 +57,36 @@ def fitting_rule(host: Column, path: Column, rules: tuple[PathRule, ...]) -> Col
     fits = [F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                    F.struct(F.lit(len(r.name)).alias("length"), F.lit(r.name).alias("rule"),
                             F.lit(r.verdict).alias("verdict"))) for r in rules]
-    return F.array_max(F.array(*fits))
+    return F.array_max(F.array(*fits).cast("array<struct<length: int, rule: string, verdict: string>>"))
 
 
 def mine_rules(pages: DataFrame, labels: DataFrame, least_pages: int = 20,
                confidence: float = 0.8) -> DataFrame:
-    """Combinations of address parts that mean a blocked page: ``parts``, ``rarest``,
+    """Combinations of address parts that mean a blocked page: ``parts``, ``alike``, ``rarest``,
     ``support`` (labelled pages with all parts) and ``confidence``.
 
     ``labels`` has ``page_id`` and ``blocked``; nulls are left out. All labelled pages
     count. A combination needs ``least_pages`` blocked pages. If a part of it does as
-    well alone, the smaller combination is kept.
+    well alone, the smaller combination is kept. Parts that stand on exactly the same
+    labelled pages are mined as one, since their combinations would double with each of
+    them; ``alike`` lists for each of ``parts`` those that may take its place. A combination
+    has one row for each part that may stand for its rarest.
     """
     marks = labels.where("page_id IS NOT NULL AND blocked IS NOT NULL").groupBy("page_id").agg(
         F.max("blocked").alias("blocked"))
-    baskets = stored(pages.select("page_id", parts_of(F.col("url")).alias("items")).join(marks, "page_id")
+    marked = stored(pages.select("page_id", "url").distinct().join(marks, "page_id")
+                    .select(F.xxhash64("page_id", "url").alias("page"), "blocked", parts_of(F.col("url")).alias("parts")), "url-parts")
+    parts = marked.select("page", "blocked", F.explode(F.array_distinct("parts")).alias("part"))
+    # Sums of two hashes tell sets of pages apart.
+    same = [F.sum(F.xxhash64(F.lit(k), "page").cast("decimal(20,0)")).alias(f"sum{k}") for k in (0, 1)]
+    often = stored(parts.groupBy("part").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("n"), *same)
+                   .where(F.col("hits") >= least_pages), "url-parts-often")
+    classes = stored(often.groupBy("n", "sum0", "sum1").agg(F.min("part").alias("item"), F.collect_list("part").alias("alike"))
+                     .select("item", "alike", "n"), "url-part-classes")
+    baskets = stored(parts.join(classes.select(F.col("item").alias("part")), "part").groupBy("page", "blocked")
+                     .agg(F.collect_list("part").alias("items"))
                      .select(F.when(F.col("blocked"), F.array_append("items", BLOCKED))
-                             .otherwise(F.col("items")).alias("items")), "url-parts")
+                             .otherwise(F.col("items")).alias("items")), "url-baskets")
     n = max(1, baskets.count())
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, least_pages / n), minConfidence=1.0).fit(baskets)
     sets = stored(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"), "url-part-sets")
@@ -82,13 +95,14 @@ def mine_rules(pages: DataFrame, labels: DataFrame, least_pages: int = 20,
     rules = (blocked.join(sets, "items").where(F.col("hits") >= confidence * F.col("freq"))
              .select(F.col("items").alias("parts"), F.col("freq").alias("support"),
                      (F.col("hits") / F.col("freq")).alias("confidence")))
-    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("part"), F.col("freq").alias("n"))
-    rarest = (rules.select("parts", F.explode("parts").alias("part")).join(single, "part")
-              .groupBy("parts").agg(F.min_by("part", F.struct("n", "part")).alias("rarest")))
+    members = (rules.select("parts", F.explode("parts").alias("item")).join(classes, "item")
+               .groupBy("parts").agg(F.collect_list("alike").alias("alike"),
+                                     F.min_by("alike", F.struct("n", "item")).alias("rarest")))
     lesser = rules.select(F.explode("parts").alias("part"), F.col("parts").alias("whole")).join(
         rules.where(F.size("parts") == 1).select(F.col("parts")[0].alias("part")), "part").where(
         F.size("whole") > 1).select(F.col("whole").alias("parts")).distinct()
-    return stored(rules.join(rarest, "parts").join(lesser, "parts", "left_anti"), "url-rules")
+    return stored(rules.join(members, "parts").join(lesser, "parts", "left_anti")
+                  .withColumn("rarest", F.explode("rarest")), "url-rules")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[PathRule, ...], mined: DataFrame) -> DataFrame:
@@ -100,7 +114,7 @@ def judge_urls(pages: DataFrame, rules: tuple[PathRule, ...], mined: DataFrame)
     """
     urls = pages.select("url").where("url IS NOT NULL").distinct().withColumn("own", parts_of(F.col("url")))
     hits = (urls.withColumn("rarest", F.explode("own")).join(mined, "rarest")
-            .where(F.size(F.array_except("parts", "own")) == 0)
+            .where(F.forall("alike", lambda some: F.arrays_overlap(some, "own")))
             .groupBy("url").agg(F.max_by("parts", F.struct("confidence", "support", "parts")).alias("parts")))
     judged = (pages.select("page_id", "url").join(hits, "url", "left")
               .withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))

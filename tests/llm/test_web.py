@@ -34,6 +34,43 @@ def test_given_rules_and_mined_ones(spark):
         209: ("a.com", "", None, "allow")}
 
 
+def test_mined_verdicts_equal_all_combinations(spark):
+    from itertools import combinations
+
+    from edgeprof.llm.urls import parts_of
+    from pyspark.sql import functions as F
+    rng = np.random.default_rng(4)
+    rows = []
+    for k in range(500):
+        a, b, c = (int(x) for x in rng.integers(0, 3, 3))
+        rows.append((k, f"http://h{a}.org/twin{a}/p{b}/q{c}", bool(a == b == 1 or c == 2 and a == 0 and rng.random() < 0.9)))
+    rows += [(900, "http://x.net/twin1/p1", None), (901, "http://h1.org/p1", None), (902, "http://h1.org/p2", None)]
+    pages = spark.createDataFrame([r[:2] for r in rows], "page_id long, url string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "page_id long, blocked boolean")
+    own = {r.page_id: frozenset(r.parts) for r in pages.select("page_id", parts_of(F.col("url")).alias("parts")).collect()}
+    counts = {}
+    for key, _, blocked in rows[:500]:
+        for size in range(1, len(own[key]) + 1):
+            for some in combinations(sorted(own[key]), size):
+                hits, n = counts.get(some, (0, 0))
+                counts[some] = hits + blocked, n + 1
+    rules = [set(s) for s, (hits, n) in counts.items() if hits >= 10 and hits >= 0.8 * n]
+    judged = judge_urls(pages, (), mine_rules(pages, labels, least_pages=10, confidence=0.8)).collect()
+    found = {r.page_id: r.verdict == "block" for r in judged}
+    assert found == {k: any(rule <= parts for rule in rules) for k, parts in own.items()}
+    assert {found[900], found[901]} == {True} and not found[902]
+
+
+def test_equal_addresses_with_many_parts(spark):
+    import time
+    address = "http://a.b.example.org/" + "/".join(f"part{k}" for k in range(40))
+    pages = spark.createDataFrame([(k, address) for k in range(30)] + [(99, "http://z.net/part7")], "page_id long, url string")
+    start = time.time()
+    mined = mine_rules(pages, pages.where("page_id < 30").selectExpr("page_id", "true AS blocked"))
+    assert {r.verdict for r in judge_urls(pages, (), mined).collect()} == {"block"}
+    assert time.time() - start < 60
+
+
 def test_addresses_without_pages_or_labels(spark):
     none = spark.createDataFrame([], "page_id long, url string")
     mined = mine_rules(none, spark.createDataFrame([], "page_id long, blocked boolean"))
