@@ -56,7 +56,7 @@ def saved_predictor(spark: SparkSession, sf_dir: str, gbt_params: dict | None =
     A predictor that an earlier session saved for the same run table is used as it is. A
     record of its folder is written last, so a fit that broke off is never found."""
     params = ",".join(f"{k}={v}" for k, v in sorted((gbt_params or {}).items()))
-    record = f"{lasting_folder(spark, 'predictor', sf_dir, 'run_logs')}/{params or 'default'}"
+    record = f"{lasting_folder(spark, 'predictor', sf_dir, 'run_logs', may_grow=False)}/{params or 'default'}"
     try:
         found = spark.read.schema("folder string").parquet(record).first()
     except AnalysisException:  # no session has saved one yet

@@ -65,11 +65,12 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str,
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def lasting_folder(spark: SparkSession, name: str, folder: str, *tables: str) -> str:
+def lasting_folder(spark: SparkSession, name: str, folder: str, *tables: str, may_grow: bool = True) -> str:
     """Where a stream or a predictor over some tables is kept from one session to the next.
 
     It lies under the checkpoint folder and depends on the given name and the tables. A
-    table that is a folder of files may grow; one that is a single file starts anew when replaced."""
-    state = [t if _is_folder(spark, table_path(folder, t)) else (t, table_state(spark, folder, t)) for t in tables]
+    changed table leads to a new folder, unless it is a folder of files that ``may_grow``."""
+    state = [t if may_grow and _is_folder(spark, table_path(folder, t)) else (t, table_state(spark, folder, t))
+             for t in tables]
     key = hashlib.sha256(repr((folder.rstrip("/"), state)).encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark).rstrip('/')}/edgeprof-kept/{name}/{key}"

@@ -125,3 +125,13 @@ def test_a_later_process_finds_and_loads_the_predictor(spark, sf_small):
     first = models.orderBy("model_name").first().model_name
     assert len(there) == len(here) + len({d for _, d in here})
     assert all(there["twin.onnx", d] == there[first, d] for d in {d for _, d in here})
+
+
+def test_a_changed_run_table_is_fitted_anew(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="run-changed-")
+    runs = read_table(spark, sf_small, "run_logs")
+    found = []
+    for part in (runs.where("run_id % 2 = 0"), runs.where("run_id % 2 = 1")):
+        part.coalesce(1).write.mode("append").parquet(folder + "/run_logs.parquet")
+        found += [learning.saved_predictor(spark, folder, {"maxIter": 1}) for _ in range(2)]
+    assert found[0] == found[1] != found[2] == found[3]
