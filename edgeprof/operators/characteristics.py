@@ -161,3 +161,23 @@ def characterize(models: DataFrame, nodes: DataFrame, weights: DataFrame) -> Dat
         F.coalesce("total_parameters", F.lit(0).cast("decimal(38,0)")).alias("total_parameters"),
         F.coalesce("network_type", F.lit(MLP)).alias("network_type"),
         "model_input_size", "model_output_size")
+
+
+def characterize_parts(models: DataFrame, parts: DataFrame, part_nodes: DataFrame, nodes: DataFrame,
+                       part_weights: DataFrame, weights: DataFrame) -> DataFrame:
+    """The catalogue row of every part, as if it were a model of its own.
+
+    ``parts`` has ``model_id`` and ``part_no``, ``part_nodes`` also ``node_idx``, and
+    ``part_weights`` the names of a part's own weights as an array. Producers outside of a part
+    don't count. Only the first part's input size and the last part's output size are known,
+    from ``models``; the others are null."""
+    part = F.struct("model_id", "part_no").alias("model_id")
+    own_nodes = part_nodes.join(nodes, ["model_id", "node_idx"]).select(part, "node_idx", "op_type", "inputs", "outputs")
+    own_weights = (part_weights.select("model_id", "part_no", F.explode("part_weights").alias("name"))
+                   .join(weights, ["model_id", "name"]).select(part, "name", "dims"))
+    last = parts.groupBy("model_id").agg(F.max("part_no").alias("last"))
+    sized = (parts.join(last, "model_id").join(models.select("model_id", "input_bytes", "output_bytes"), "model_id", "left")
+             .select(part, F.when(F.col("part_no") == 1, F.col("input_bytes")).alias("input_bytes"),
+                     F.when(F.col("part_no") == F.col("last"), F.col("output_bytes")).alias("output_bytes")))
+    rows = characterize(sized, own_nodes, own_weights)
+    return rows.select("model_id.*", *[c for c in rows.columns if c != "model_id"])

@@ -407,6 +407,21 @@ def split_models_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return status
 
 
+@dataclass
+class SplitParts:
+    """The parts of all models that were split, their nodes, and the tables they come from."""
+    graphs: Graphs
+    parts: DataFrame
+    part_nodes: DataFrame
+
+
+def split_parts(spark: SparkSession, sf_dir: str) -> SplitParts:
+    """The parts of every model of a folder whose split ended as ``done``."""
+    g, s = _split(spark, sf_dir)
+    done = s.status.filter(F.col("status") == "done").select("model_id", "part_no", "inputs", "outputs")
+    return SplitParts(g, done, s.part_nodes.join(done.select("model_id", "part_no"), ["model_id", "part_no"], "left_semi"))
+
+
 def used_initializers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weights consumed by each part's own nodes, added to its inputs."""
     g, s = _split(spark, sf_dir)

@@ -71,6 +71,7 @@ UPLOAD_SCHEMA = (
     "nodes array<struct<name: string, op_type: string, inputs: array<string>, outputs: array<string>>>, "
     "weights array<struct<name: string, dims: array<long>, data_type: int>>, "
     "inputs array<string>, outputs array<string>")
+SIZED_UPLOAD_SCHEMA = UPLOAD_SCHEMA + ", input_bytes long, output_bytes long"
 
 
 def decode_uploads(uploads: DataFrame) -> DataFrame:
@@ -78,22 +79,31 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
 
     ``uploads`` has ``upload_id``, ``file_path`` and ``content``. A file that is no complete
     model, or one without a graph, has the status ``error`` and nulls."""
+    return decode_sized_uploads(uploads).drop("input_bytes", "output_bytes")
+
+
+def decode_sized_uploads(uploads: DataFrame) -> DataFrame:
+    """``decode_uploads`` with the bytes that a run of each model reads and writes, null where
+    its interface leaves a shape open."""
     def decode(batches):
         for pdf in batches:
             rows = []
             for key, content in zip(pdf["upload_id"], pdf["content"]):
                 try:
-                    tables = OX.graph_tables(content or b"")
+                    tables, sizes = OX.graph_tables(content or b""), OX.interface_bytes(content or b"")
                 except (OX.DecodeError, UnicodeDecodeError):
-                    rows.append((key, "error", None, None, None, None))
+                    rows.append((key, "error", *[None] * 6))
                     continue
                 ends = {way: [name for kind, _, name in tables["io"] if kind == way] for way in ("input", "output")}
                 rows.append((key, "ok", [row[1:] for row in tables["nodes"]], tables["weights"],
-                             ends["input"], ends["output"]))
-            yield pd.DataFrame(rows, columns=["upload_id", "status", "nodes", "weights", "inputs", "outputs"])
+                             ends["input"], ends["output"], *sizes))
+            out = pd.DataFrame(rows, columns=["upload_id", "status", "nodes", "weights", "inputs", "outputs",
+                                              "input_bytes", "output_bytes"])
+            # Sizes beyond 2^53 must not turn into floating-point numbers beside a null.
+            yield out.astype({"input_bytes": "Int64", "output_bytes": "Int64"})
 
     models = uploads.filter(F.lower("file_path").endswith(".onnx")).select("upload_id", "content")
-    return models.mapInPandas(decode, UPLOAD_SCHEMA)
+    return models.mapInPandas(decode, SIZED_UPLOAD_SCHEMA)
 
 
 PART_SCHEMA = "model_id long, part_no int, content binary, error string"
