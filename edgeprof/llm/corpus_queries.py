@@ -16,6 +16,7 @@ from edgeprof.llm.packing import pack_documents
 from edgeprof.llm.quality import judge
 from edgeprof.llm.secrets import scan_documents
 from edgeprof.llm.spelling import spelling_variants
+from edgeprof.streaming.batches import lasting_folder
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +27,11 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of the secrets in each document."""
-    found = scan_documents(read(spark, folder, "documents"))
+    """Counts and places of the secrets in each document.
+
+    The ledger of a folder is kept under the checkpoint folder, so that later runs search only
+    new texts, and old ones by new rules."""
+    found = scan_documents(read(spark, folder, "documents"), lasting_folder(spark, "secret-ledger", folder))
 
     def count(kind: str) -> Column:
         return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")

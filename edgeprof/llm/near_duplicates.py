@@ -288,6 +288,17 @@ def crowded_groups(groups: DataFrame, links: DataFrame, classes: DataFrame, text
     return groups, confirmed(likely(pairs, classes, percent), texts, shingle, percent)
 
 
+def groups_of_rows(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of every row, looked up by its ``set_id``.
+
+    All rows of a set would meet in one task of a join. So sets with more than a thousandth
+    of all rows, which are fewer than a thousand, are sent to the rows instead."""
+    total = sets.agg(F.sum("rows")).first()[0] or 0
+    frequent = F.broadcast(sets.where(F.col("rows") * 1000 > total))
+    found = (rows.join(frequent, "set_id"), rows.join(frequent, "set_id", "left_anti").join(sets, "set_id"))
+    return found[0].select("doc_id", "component").union(found[1].select("doc_id", "component"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -299,7 +310,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     """
     sketched = stored(sketch(docs, shingle), "sketches")
     known = sketched.where("doc_id IS NOT NULL AND set_id IS NOT NULL")
-    first = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("first")), "classes")
+    first = stored(known.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")), "classes")
     classes = (known.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
                .dropDuplicates(["doc_id"]))
     together = stored(tree_candidates(classes, percent), "standing-together")
@@ -318,10 +329,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     apart = still_apart(candidates.join(one_each, ["a", "b"], "left_anti"), groups)
     links = stored(links.union(confirmed(apart, texts, shingle, percent)), "links")
     groups, more = crowded_groups(groups, links, classes, texts.where("crowded"), shingle, percent)
-    # Ids that share a set or a link; a repeated id may have several sets.
-    copies = known.join(first, "set_id").where("doc_id <> first").select(
-        F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    groups = components(groups.toDF("a", "b").union(more).union(copies))
-    return (sketched.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Only classes are grouped; each row then takes the group of its set. A repeated id may have
+    # several sets, which belong together.
+    repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    several = stored(known.join(repeated, "doc_id", "left_semi").join(first, "set_id").select("doc_id", "first").distinct(),
+                     "classes-of-one-id")
+    same_id = several.join(several.groupBy("doc_id").agg(F.min("first").alias("a")), "doc_id").select("a", "first")
+    groups = components(groups.toDF("a", "b").union(more).union(same_id))
+    sets = stored(first.join(groups.withColumnRenamed("node", "first"), "first", "left")
+                  .select("set_id", "rows", F.coalesce("component", "first").alias("component")), "groups-of-sets")
+    answers = groups_of_rows(known, sets).groupBy("doc_id").agg(F.min("component").alias("component"))
+    return (sketched.join(answers, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -1,15 +1,18 @@
 """Secrets in texts, found once per distinct content.
 
-A text is a blob under its SHA-256 digest. A ledger, a Parquet table, records every
-blob that was scanned under every version of the rules, with what was found. A scan
-looks only at blobs that the ledger lacks for the current version, appends them,
-and joins the findings back to all documents that hold the blob. Everything here is
-SQL expressions; no text passes through Python.
+A text is a blob under its SHA-256 digest. A ledger, a Parquet table, records for every
+blob which versions of which rules have searched it, and what they found. A scan applies
+to each blob only the rules that the ledger lacks for it, appends what they find, and
+joins the findings back to all documents that hold the blob. Everything here is SQL
+expressions; no text passes through Python.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from operator import add, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,12 +44,14 @@ RULES = (
 )
 
 FINDINGS = "array<struct<start:int,rank:int,kind:string,end:int>>"
-LEDGER = f"blob binary, rules string, findings {FINDINGS}"
+LEDGER = f"blob binary, rules array<string>, findings {FINDINGS}"
 
 
-def version_of(rules: tuple[Rule, ...]) -> str:
-    """A name for the rules as they are; any change of a rule gives another."""
-    return "|".join(f"{r.kind}:{r.pattern}:{r.group}:{r.least}" for r in rules)
+def version_of(rule: Rule, rank: int) -> str:
+    """A short name for a rule as it is. Any change of it gives another, and so does another
+    place in the list; new rules belong at its end."""
+    whole = repr((rank, rule.pattern, rule.group, rule.least))
+    return f"{rule.kind}:{hashlib.sha256(whole.encode()).hexdigest()[:16]}"
 
 
 def spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -74,9 +79,11 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(F.expr(f"CAST(array() AS {FINDINGS})"))
 
 
-def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All findings in a text by start, then by the order of the rules."""
-    return F.array_sort(F.concat(*(spans(text, rule, k) for k, rule in enumerate(rules))))
+def find_secrets(text: Column, rules: tuple[Rule, ...], done: Column) -> Column:
+    """What the rules find in a text, without those whose bit is set in ``done``."""
+    none = F.expr(f"CAST(array() AS {FINDINGS})")
+    return F.concat(*(F.when(F.getbit(done, F.lit(k)) == 0, spans(text, rule, k)).otherwise(none)
+                      for k, rule in enumerate(rules)))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -98,18 +105,33 @@ def scan_blobs(docs: DataFrame, ledger: str | None = None,
                rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``blob`` and ``findings`` once for every distinct text that was ever scanned.
 
-    ``ledger`` names the table to read and extend; without it the scan starts a new
-    one. Copies are dropped before the shuffle where they meet in a task. Two scans
-    must not extend one ledger at the same time.
+    Findings are ordered by start, then by the order of the rules. ``ledger`` names the table
+    to read and extend; without it the scan starts a new one. Copies are dropped before the
+    shuffle where they meet in a task. Two scans that extend one ledger at the same time may
+    search a text twice, which changes no result.
     """
     spark = docs.sparkSession
-    path, version = ledger or run_folder(spark, "secret-ledger"), version_of(rules)
-    seen = read_ledger(spark, path).where(F.col("rules") == version).select("blob")
+    path = ledger or run_folder(spark, "secret-ledger")
+    versions = [version_of(rule, k) for k, rule in enumerate(rules)]
+
+    def searched_by(k: int) -> Column:
+        return F.array_contains("rules", versions[k])
+
+    ranks = range(len(rules))
+    bits = reduce(add, (F.when(searched_by(k), F.lit(1 << k)).otherwise(F.lit(0)) for k in ranks)).cast("long")
+    seen = read_ledger(spark, path).groupBy("blob").agg(F.bit_or(bits).alias("done"))
     texts = docs.select(blob_of().alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-    unseen = texts.groupBy("blob").agg(F.any_value("text").alias("text")).join(seen, "blob", "left_anti")
-    (unseen.select("blob", F.lit(version).alias("rules"), find_secrets(F.col("text"), rules).alias("findings"))
+    due = (texts.groupBy("blob").agg(F.any_value("text").alias("text")).join(seen, "blob", "left")
+           .withColumn("done", F.coalesce("done", F.lit(0).cast("long"))).where(F.col("done") < (1 << len(rules)) - 1))
+    applied = F.array_compact(F.array(*(F.when(F.getbit("done", F.lit(k)) == 0, versions[k]) for k in ranks)))
+    (due.select("blob", applied.alias("rules"), find_secrets(F.col("text"), rules, F.col("done")).alias("findings"))
      .write.mode("append").parquet(path))
-    return read_ledger(spark, path).where(F.col("rules") == version).select("blob", "findings")
+
+    def is_current(finding: Column) -> Column:
+        return reduce(or_, (searched_by(k) & (finding["kind"] == rule.kind) for k, rule in enumerate(rules)))
+
+    return (read_ledger(spark, path).select("blob", F.filter("findings", is_current).alias("findings")).groupBy("blob")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("findings")))).alias("findings")))
 
 
 def scan_documents(docs: DataFrame, ledger: str | None = None,

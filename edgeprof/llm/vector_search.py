@@ -23,6 +23,7 @@ from edgeprof.session import ship_package
 BLOCK = 512             # vectors in a block
 BLOCKS_IN_GROUP = 32    # blocks that one task searches
 QUERIES_AT_ONCE = 2048  # queries that visit a group together
+BATCHES_IN_TASK = 32    # such sets of queries that one task takes to a group
 
 
 def in_blocks(vectors: DataFrame, size: int) -> DataFrame:
@@ -96,6 +97,11 @@ def search(ids: np.ndarray, queries: np.ndarray, blocks: list[Block], k: int) ->
     return list(zip(ids[row].tolist(), owner[row, place].tolist(), best[row, place].tolist()))
 
 
+def shared_out(blocks: DataFrame, name: str, shares: int) -> DataFrame:
+    """``blocks`` with the number of one of ``shares`` about equal shares as ``name``."""
+    return blocks.withColumn(name, F.pmod(F.xxhash64("first"), F.lit(shares)).cast("int"))
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's best rows.
 
@@ -119,10 +125,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
             found += search(block.ids, block.rows, own, k)
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
 
-    batches = in_blocks(usable(queries).dropDuplicates(["vec_id"]), QUERIES_AT_ONCE)
-    asked = batches.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    held = blocks.withColumn("part", F.pmod(F.xxhash64("first"), F.lit(groups)).cast("int"))
-    found = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(
+    # Every share of the queries meets every group of blocks, each pair in a task of its own.
+    batches = stored(in_blocks(usable(queries).dropDuplicates(["vec_id"]), QUERIES_AT_ONCE), "query-blocks")
+    shares = batches.count() // BATCHES_IN_TASK + 1
+    asked = (shared_out(batches, "share", shares)
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    held = (shared_out(blocks, "part", groups)
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
+    found = asked.groupBy("part", "share").cogroup(held.groupBy("part", "share")).applyInPandas(
         find, "query_id long, vec_id long, score long")
     best = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("below"), "vec_id")))
     return (found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from edgeprof.llm import web_queries
+from edgeprof.llm import vector_search, web_queries
 from edgeprof.llm.chat import format_conversations, read_turns, unescape
 from edgeprof.llm.common import read
 from edgeprof.llm.html_text import extract_texts, main_text
@@ -95,6 +95,12 @@ def test_nearest_vectors_equal_all_products(spark):
     assert set(found) == set(range(0, 1500, 50))
 
 
+def test_queries_and_vectors_spread_over_many_tasks(spark, monkeypatch):
+    for name, size in dict(BLOCK=100, BLOCKS_IN_GROUP=4, QUERIES_AT_ONCE=5, BATCHES_IN_TASK=2).items():
+        monkeypatch.setattr(vector_search, name, size)
+    test_nearest_vectors_equal_all_products(spark)
+
+
 def test_a_repeated_query_is_searched_once(spark):
     table = spark.createDataFrame([(0, [1]), (0, [1]), (1, [2]), (2, [1])], "vec_id long, vector array<long>")
     found = top_products(table, table.where("vec_id = 0")).collect()
