@@ -17,6 +17,7 @@ from edgeprof.llm.near_duplicates import near_duplicates
 from edgeprof.llm.packing import pack_documents
 from edgeprof.llm.quality import judge
 from edgeprof.llm.secrets import redact_documents
+from edgeprof.streaming.batches import lasting_folder
 
 
 def keep(rows: DataFrame, judge_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -42,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets inside texts; drops no document."""
-    return redact_documents(docs)
+    return redact_documents(docs, lasting_folder(spark, "secret-ledger", sf_dir))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
