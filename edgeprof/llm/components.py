@@ -41,3 +41,18 @@ def components(links: DataFrame) -> DataFrame:
         before = now
     stars = edges.select("node", F.col("low").alias("component"))
     return stars.union(edges.select("low", "low").distinct())
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, a result of ``components``, after more ``links`` between any nodes.
+
+    Links inside of a group are dropped first, and every group counts as one node, so the
+    rounds see only what the new links join.
+    """
+    of_a, of_b = (groups.toDF(name, f"of_{name}") for name in "ab")
+    between = (links.toDF("a", "b").join(of_a, "a", "left").join(of_b, "b", "left")
+               .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    joined = components(between)
+    grown = groups.join(joined.toDF("component", "merged"), "component", "left").select(
+        "node", F.coalesce("merged", "component").alias("component"))
+    return grown.union(joined.join(groups, "node", "left_anti"))

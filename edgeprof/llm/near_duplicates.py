@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeprof.llm.common import map_batches, stored, utf8
-from edgeprof.llm.components import components
+from edgeprof.llm.components import components, merged
 
 TREES = 20
 OWN = 6            # values of the signature that a tree has for itself
@@ -274,7 +274,7 @@ def crowded_groups(groups: DataFrame, links: DataFrame, classes: DataFrame, text
     met = (tokens.join(heads, "token").where("doc_id <> head")
            .select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct())
     near = likely(still_apart(met, groups), classes, percent)
-    groups = components(groups.toDF("a", "b").union(links).union(confirmed(near, texts, shingle, percent)))
+    groups = stored(merged(groups, links.union(confirmed(near, texts, shingle, percent))), "groups")
 
     placed = (tokens.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
@@ -335,7 +335,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     several = stored(known.join(repeated, "doc_id", "left_semi").join(first, "set_id").select("doc_id", "first").distinct(),
                      "classes-of-one-id")
     same_id = several.join(several.groupBy("doc_id").agg(F.min("first").alias("a")), "doc_id").select("a", "first")
-    groups = components(groups.toDF("a", "b").union(more).union(same_id))
+    groups = merged(groups, more.union(same_id))
     sets = stored(first.join(groups.withColumnRenamed("node", "first"), "first", "left")
                   .select("set_id", "rows", F.coalesce("component", "first").alias("component")), "groups-of-sets")
     answers = groups_of_rows(known, sets).groupBy("doc_id").agg(F.min("component").alias("component"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from edgeprof.llm import vector_search, web_queries
 from edgeprof.llm.chat import format_conversations, read_turns, unescape
 from edgeprof.llm.common import read
-from edgeprof.llm.html_text import extract_texts, main_text
+from edgeprof.llm.html_text import extract_texts, main_text, tag_costs
 from edgeprof.llm.urls import PathRule, judge_urls, mine_rules
 from edgeprof.llm.vector_search import top_products
 
@@ -186,3 +187,12 @@ def test_tags_that_never_close_take_linear_time():
     for piece in ("<a ", "<a x='1' ", "<!", "</b ", "<a <b> "):
         main_text("<p>words</p>" + piece * (300_000 // len(piece)), {})
     assert time.process_time() - start < 20
+
+
+def test_the_article_is_found_without_its_tag(spark, sf_small):
+    pages = read(spark, sf_small, "pages").where("html IS NOT NULL")
+    plain = pages.withColumn("html", F.regexp_replace("html", "(?i)(</?)article\\b[^>]*>", "$1div>"))
+    assert plain.where("html LIKE '%<article%'").count() == 0
+    costs = tag_costs(pages)
+    tagged = {r.page_id: main_text(r.html, costs) for r in pages.collect()}
+    assert {r.page_id: main_text(r.html, costs) for r in plain.collect()} == tagged and any(tagged.values())
