@@ -39,7 +39,6 @@ def test_mined_verdicts_equal_all_combinations(spark):
     from itertools import combinations
 
     from edgeprof.llm.urls import parts_of
-    from pyspark.sql import functions as F
     rng = np.random.default_rng(4)
     rows = []
     for k in range(500):
