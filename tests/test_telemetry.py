@@ -83,6 +83,23 @@ def test_state_as_of_brute_force(spark):
         want[(rid, node)] = (cv, dv, max(stamps) if stamps else None)
     assert got == want
     assert any(v[0] is not None for v in want.values()) and any(v[0] is None for v in want.values())
+    fleet = inv.unionByName(spark.createDataFrame([("n3", "silent")], inv.schema))
+    pairs = PL.fleet_as_of(cands.select("request_id", "received_at").distinct(), fleet, cpu, disk)
+    rows = [((r.request_id, r.node), (r.cpu_pct, r.disk_pct, r.state_ts)) for r in pairs.collect()]
+    assert len(rows) == 3 * len(req_s)
+    assert dict(rows) == want | {(i, "n3"): (None, None, None) for i in range(len(req_s))}
+
+
+def test_pairs_of_requests_and_devices_are_not_shuffled(spark):
+    inv = spark.createDataFrame([(f"n{i}", f"i{i}", "Jetson") for i in range(50)],
+                                "node string, instance string, device_model string")
+    cpu = spark.createDataFrame([("i0", T0, 10)], "instance string, window_start timestamp, cpu_pct int")
+    disk = spark.createDataFrame([("i0", T0, 5.0)], "instance string, window_start timestamp, disk_pct double")
+    asked = spark.range(1000).select(F.col("id").alias("request_id"), F.lit(T0).alias("received_at"))
+    pairs = PL.fleet_as_of(asked, inv, cpu, disk)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[:plan.index("Generate explode")]
+    assert pairs.count() == 50_000 and "Join" not in above and "Repartition" not in above
 
 
 def test_fastest_device_ties(spark):
