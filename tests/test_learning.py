@@ -63,6 +63,31 @@ def test_fit_beats_mean_and_survives_save(spark, sf_small):
     assert all(r.feature in names or r.feature.startswith("Unknown_") for r in imp)
 
 
+def test_grouped_runs_give_the_same_trees(spark):
+    # Made-up runs: three models under 40 loads, each ten times with other seconds.
+    runs = spark.range(1200).selectExpr(
+        "id AS run_id", "CAST(id % 3 AS double) AS conv_layers", "CAST(id div 3 % 40 AS double) AS device_load_percent",
+        *[f"CAST(1 AS double) AS {c}" for c in FE.NUMERIC_FEATURES if c not in ("conv_layers", "device_load_percent")],
+        "CAST(id % 2 AS int) AS device", "CAST(5 AS double) AS filter_details",
+        "1 + pow(id % 3 + 1, 2.3) * pow(id div 3 % 40, 1.7) + id div 120 % 10 * 0.01D AS target_s").persist()
+    whole, grouped = (FE.fit_latency_model(runs, {"maxIter": 5, "maxDepth": 4}, group_from=n) for n in (10_000, 0))
+    both = whole.transform(runs).select("run_id", "prediction").join(
+        grouped.transform(runs).select("run_id", F.col("prediction").alias("of_groups")), "run_id")
+    assert both.agg(F.max(F.abs(F.col("prediction") - F.col("of_groups")))).first()[0] < 1e-9
+    binned = FE.fit_latency_model(runs, {"maxIter": 5, "maxDepth": 4, "maxBins": 20}, group_from=0)
+    assert FE.encoded_feature_names(binned) == FE.encoded_feature_names(whole)
+    errors = [m.transform(runs).agg(F.avg(F.abs(F.col("target_s") - F.col("prediction")))).first()[0] for m in (whole, binned)]
+    assert errors[1] < 1.2 * errors[0]
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    binned.write().save(path)
+    assert PipelineModel.load(path).transform(runs).select("prediction").collect() == binned.transform(runs).select("prediction").collect()
+
+
+def test_a_fit_has_at_most_one_partition_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [FE.fit_partitions(spark.range(n), rows_each=10) for n in (5, 15, 10_000)] == [1, 2, cores]
+
+
 def test_histogram_closes_the_last_bin_and_keeps_empty_ones(spark):
     pairs = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 4.0, 0.0), (4, 3.5, 0.0)],
                                   "run_id long, actual double, predicted double")
