@@ -102,6 +102,14 @@ def test_pairs_of_requests_and_devices_are_not_shuffled(spark):
     assert pairs.count() == 50_000 and "Join" not in above and "Repartition" not in above
 
 
+def test_requests_of_one_file_are_paired_by_many_tasks(spark):
+    inv = spark.createDataFrame([("n1", "a"), ("n2", "b")], "node string, instance string")
+    asked = spark.range(200).coalesce(1).select(F.col("id").alias("request_id"), F.lit(True).alias("ok"))
+    pairs = PL.placement_candidates(asked, inv)
+    assert pairs.select(F.spark_partition_id()).distinct().count() >= spark.sparkContext.defaultParallelism
+    assert pairs.distinct().count() == 400
+
+
 def test_fastest_device_ties(spark):
     s = spark.createDataFrame([(1, "b", 1.0), (1, "a", 1.0), (1, "c", None), (2, "c", None)],
                               "request_id long, node string, prediction double")
