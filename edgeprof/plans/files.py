@@ -97,9 +97,20 @@ SELECT image_id,
 FROM images"""
 
 
+IMAGES_PER_TASK = 64
+
+
+def complete_images(images: DataFrame) -> DataFrame:
+    """Images whose pixels are all there, dealt to tasks of about ``IMAGES_PER_TASK``.
+
+    A Python worker gets the images of a task in a batch of up to ten thousand, and their
+    tensors are many times larger. So the images are dealt out while they are small."""
+    return images.filter(PX.complete()).repartition(images.count() // IMAGES_PER_TASK + 1)
+
+
 def _complete(spark, sf_dir):
     ship_package(spark)
-    return _images(spark, sf_dir).filter(PX.complete())
+    return complete_images(_images(spark, sf_dir))
 
 
 def center_crop_job(spark: SparkSession, sf_dir: str, out: int = 24) -> DataFrame:
@@ -150,7 +161,7 @@ def prepare_images(images: DataFrame, recipes=PX.RECIPES) -> DataFrame:
             if rows:
                 yield pd.DataFrame(rows, columns=cols)
 
-    return (images.filter(PX.complete()).select("image_id", "pixels", "height", "width")
+    return (complete_images(images).select("image_id", "pixels", "height", "width")
             .mapInPandas(run, PREPARED_SCHEMA))
 
 

@@ -93,3 +93,14 @@ def test_pixel_tensors(spark):
     sd = np.array([0.229, 0.224, 0.225]).reshape(3, 1, 1)
     want = ((rgb / 255.0 - mean) / sd).astype(np.float32).reshape(-1)
     assert np.allclose(norm, want, rtol=1e-6)
+
+
+def test_no_task_gets_many_images(spark):
+    from edgeprof.plans.files import IMAGES_PER_TASK, complete_images, prepare_images
+
+    images = spark.range(300).coalesce(1).selectExpr(
+        "id AS image_id", "2 AS height", "1 AS width", "3 AS channels", "CAST(IF(id = 7, 'abc', 'abcdef') AS BINARY) AS pixels")
+    dealt = complete_images(images).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 299  # all but the incomplete one
+    assert max(r["count"] for r in dealt) <= IMAGES_PER_TASK
+    assert prepare_images(images, ["deeplab"]).select("image_id").distinct().count() == 299
