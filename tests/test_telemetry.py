@@ -88,6 +88,11 @@ def test_state_as_of_brute_force(spark):
     rows = [((r.request_id, r.node), (r.cpu_pct, r.disk_pct, r.state_ts)) for r in pairs.collect()]
     assert len(rows) == 3 * len(req_s)
     assert dict(rows) == want | {(i, "n3"): (None, None, None) for i in range(len(req_s))}
+    ready = PL.fleet_as_of(cands.select("request_id", "received_at").distinct(), fleet, cpu, disk, ready_only=True)
+    plan = ready._jdf.queryExecution().optimizedPlan().toString()
+    assert "_fleet" not in plan  # silent devices are left out before any pair is made
+    assert ({(r.request_id, r.node): (r.cpu_pct, r.disk_pct, r.state_ts) for r in ready.collect()}
+            == {k: v for k, v in want.items() if v[0] is not None and v[1] is not None})
 
 
 def test_pairs_of_requests_and_devices_are_not_shuffled(spark):
