@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -213,3 +214,35 @@ def test_place_requests_brute_force(spark):
     parsed = PL.parse_requests(spark.createDataFrame(requests, "request_id long, received_at timestamp, body string"))
     got = PL.place_requests(parsed, fleet, windows(cpu, "cpu_pct", "int"), windows(disk, "disk_pct", "double"), LoadAsSeconds())
     assert {r.request_id: tuple(r)[1:] for r in got.collect()} == want
+
+
+class CountedLoads(LoadAsSeconds):
+    """Also counts the rows that it scores."""
+
+    def transform(self, features):
+        self.scored = features.count()
+        return super().transform(features)
+
+
+def test_place_requests_long_histories(spark):
+    # Made-up fleet: 12 devices change their state now and then over a month.
+    draw = random.Random(5)
+    minutes = {f"i{d:02}": sorted(draw.sample(range(40_000), 6)) for d in range(12)}
+    state = [(i, T0 + dt.timedelta(minutes=m), draw.randrange(100), 50.0) for i, ms in minutes.items() for m in ms]
+    # Requests name one of three models; one of them leaves all sizes open.
+    bodies = ["{}", '{"conv_layers": 3}', '{"conv_layers": 9, "total_parameters": 12345678901234567890}']
+    requests = [(k, T0 + dt.timedelta(seconds=draw.randrange(45_000 * 60)), bodies[k % 3]) for k in range(3_000)]
+    want = {}
+    for key, at, _ in requests:
+        last = {i: (end, cpu) for i, start, cpu, _ in state if (end := start + dt.timedelta(minutes=1)) <= at}
+        found = [(end < at - dt.timedelta(minutes=10), float(cpu), i) for i, (end, cpu) in last.items()]
+        best = min(found, default=None)
+        want[key] = ("stale" if best[0] else "success", best[2], best[1]) if best else ("error", None, None)
+    windows = spark.createDataFrame(state, "instance string, window_start timestamp, cpu_pct int, disk_pct double")
+    fleet = spark.createDataFrame([(i, i, "x", "NVIDIA Jetson", "u") for i in minutes],
+                                  "node string, instance string, class string, device_model string, node_uuid string")
+    parsed = PL.parse_requests(spark.createDataFrame(requests, "request_id long, received_at timestamp, body string"))
+    predictor = CountedLoads()
+    got = PL.place_requests(parsed, fleet, windows.drop("disk_pct"), windows.drop("cpu_pct"), predictor)
+    assert {r.request_id: tuple(r)[1:] for r in got.collect()} == want
+    assert predictor.scored < len(requests) * len(minutes) / 2
