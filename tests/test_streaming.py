@@ -141,3 +141,11 @@ def test_placements_go_on_after_a_stop(spark, sf_small):
     whole = stream_placements(spark, sf_small, inventory, state, predictor, new_folder() + "/placements")
     assert rows_of_spark(placed) == rows_of_spark(whole)
     assert placed.count() == requests.count() == placed.select("request_id").distinct().count()
+
+
+def test_small_files_share_a_batch(spark, sf_small):
+    folder, out = new_folder(), new_folder() + "/state"
+    for part in quarters(read_table(spark, sf_small, "metric_samples")):
+        add_file(part, folder, "metric_samples")
+    assert rows_of_spark(stream_device_state(spark, folder, out)) == batch_state(spark, sf_small)
+    assert spark.read.parquet(out + "/progress").count() == 1
