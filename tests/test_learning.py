@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from edgeprof.operators import boosting
 from edgeprof.operators import features as FE
 from edgeprof.operators import learning as L
 from edgeprof.operators.runs import prepare_training_set
@@ -121,6 +122,25 @@ def test_cross_validation_predicts_every_run_once(spark, sf_small):
     assert set(errors) == {1, 2} and done.best_fold == min(errors, key=errors.get)
 
 
+def test_folds_that_grow_together_predict_like_folds_fitted_alone(spark, monkeypatch):
+    # Made-up runs: three models under 40 loads; one model's filters are unknown.
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 2)
+    monkeypatch.setattr(boosting, "FEW_BINS", 20)
+    runs = spark.range(3000).selectExpr(
+        "id AS run_id", "CAST(id % 3 AS double) AS conv_layers", "CAST(id div 3 % 40 AS double) AS device_load_percent",
+        *[f"CAST(1 AS double) AS {c}" for c in FE.NUMERIC_FEATURES if c not in ("conv_layers", "device_load_percent")],
+        "CAST(id % 2 AS int) AS device", "CAST(nullif(id % 3, 1) AS double) AS filter_details",
+        "1 + pow(id % 3 + 1, 2.3) * pow(id div 3 % 40, 1.7) + id % 2 * 50 + id div 240 * 0.01D AS target_s").persist()
+    together, alone = (L.cross_validate(runs, k=3, gbt_params={"maxIter": 5, "maxDepth": 3}, together_from=n) for n in (0, 10_000))
+    both = together.predictions.join(alone.predictions.withColumnRenamed("predicted", "of_fold"), ["run_id", "fold", "actual"])
+    assert both.count() == 3000
+    assert both.agg(F.max(F.abs(F.col("predicted") / F.col("of_fold") - 1))).first()[0] < 1e-4
+    path = tempfile.mkdtemp(prefix="model-") + "/m"
+    together.models[1].write().save(path)
+    again = PipelineModel.load(path).transform(runs.filter("run_id < 50")).select("prediction").collect()
+    assert again == together.models[1].transform(runs.filter("run_id < 50")).select("prediction").collect()
+
+
 FORECAST = """
 import sys
 from edgeprof.plans.learning import forecast_catalog_latency, saved_predictor
